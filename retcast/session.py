@@ -39,17 +39,14 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session.
+    """The shared folder for stage tables of this session.
 
-    Raises when the session names none: a machine-local default would be lost
-    with its executor.
+    ``spark.checkpoint.dir`` when the cluster names one; otherwise the SQL
+    warehouse folder, which is shared storage on a cluster as well.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_KEY} is not set; point it at a shared folder")
+        root = spark.conf.get("spark.sql.warehouse.dir") + "/_retcast_stages"
     return root.rstrip("/")
 
 
