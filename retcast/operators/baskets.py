@@ -85,20 +85,43 @@ def basket_totals(df: DataFrame, price: str = "item_price") -> DataFrame:
     return out.withColumn("basket_big", (F.col("basket_size") > 1).cast("int"))
 
 
-def basket_matches(df: DataFrame, matches: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Lines in the same basket sharing the given columns, the line included."""
+def match_counts(df: DataFrame, matches: Mapping[str, Sequence[str]]) -> list[tuple[DataFrame, list[str]]]:
+    """One ``(aggregate, keys)`` pair per basket match, each computed from ``df``."""
+    return [(df.groupBy(*BASKET, *cols).agg(F.count("*").cast("long").alias(name)), [*BASKET, *cols])
+            for name, cols in matches.items()]
+
+
+def variety_counts(df: DataFrame, variety: Mapping[str, Sequence[str]],
+                   of: str = "item_size") -> list[tuple[DataFrame, list[str]]]:
+    """One ``(aggregate, keys)`` pair per variety count, each computed from ``df``."""
+    out = []
+    for name, cols in variety.items():
+        keys = [*BASKET, *cols]
+        pairs = df.select(*keys, of).distinct()
+        out.append((pairs.groupBy(*keys).agg(F.count("*").cast("long").alias(name)), keys))
+    return out
+
+
+def attach_all(df: DataFrame, aggregates: Sequence[tuple[DataFrame, Sequence[str]]]) -> DataFrame:
+    """Join several group aggregates of ``df`` back onto it, one after another.
+
+    Every aggregate is computed from the same input, so the plan grows by one
+    join per aggregate instead of doubling.
+    """
     out = df
-    for name, cols in matches.items():
-        out = group_count(out, [*BASKET, *cols], name)
+    for agg, keys in aggregates:
+        out = _attach(out, agg, keys)
     return out
 
 
+def basket_matches(df: DataFrame, matches: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Lines in the same basket sharing the given columns, the line included."""
+    return attach_all(df, match_counts(df, matches))
+
+
 def basket_variety(df: DataFrame, variety: Mapping[str, Sequence[str]], of: str = "item_size") -> DataFrame:
     """Distinct values of ``of`` among basket lines sharing the given columns."""
-    out = df
-    for name, cols in variety.items():
-        out = group_distinct(out, [*BASKET, *cols], of, name)
-    return out
+    return attach_all(df, variety_counts(df, variety, of))
 
 
 def customer_totals(df: DataFrame, price: str = "item_price") -> DataFrame:

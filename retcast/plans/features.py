@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retcast.operators import baskets, decisions, encoding, enrich
 from retcast.plans.common import clean_labelled, clean_pending, labelled_lines, pending_lines
+from retcast.session import work_path
 from retcast.sources import tables
 
 # Basket counts: lines in the same basket sharing these columns (sizes upper-cased).
@@ -155,26 +156,44 @@ def target_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("order_item_id", "brand_rate", "brand_lines", "item_rate", "item_lines")
 
 
-def line_features(lines: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
+def line_features(lines: DataFrame, lookups: dict[str, DataFrame], stage: str | None = None) -> DataFrame:
     """Every per-line feature that needs no label: the feature table without encodings.
 
     ``lines`` are cleaned lines (upper-cased sizes).  Lookups: ``color_map``,
-    ``state_income``, ``age_bands`` and ``size_lists``.
+    ``state_income``, ``age_bands`` and ``size_lists``.  The enriched lines are
+    written to ``stage`` (under the checkpoint folder by default) and every
+    group aggregate is computed from that one table and joined back, so the
+    plan grows linearly with the number of features.
     """
-    out = with_categories(lines, lookups["size_lists"])
-    out = enrich.map_categories(out, "item_color", lookups["color_map"], "item_color", "color_group")
-    out = enrich.enrich(out, lookups["state_income"], "user_state")
-    out = enrich.band_lookup(out, "age", lookups["age_bands"])
+    base = with_categories(lines, lookups["size_lists"])
+    base = enrich.map_categories(base, "item_color", lookups["color_map"], "item_color", "color_group")
+    base = enrich.enrich(base, lookups["state_income"], "user_state")
+    base = enrich.band_lookup(base, "age", lookups["age_bands"])
     ind, ratio = enrich.income_proxy(F.col("income_bl"), F.col("income_age"), F.col("item_price"))
-    out = out.withColumns({"income_ind": ind, "price_inc_ratio": ratio})
-    out = baskets.discount_features(out)
-    out = baskets.price_tier(out)
-    out = baskets.basket_totals(out)
-    out = baskets.basket_matches(out, MATCHES)
-    out = baskets.basket_variety(out, VARIETY)
-    out = baskets.customer_totals(out)
-    out = baskets.purchase_number(out)
-    out = out.withColumns({
+    base = base.withColumns({"income_ind": ind, "price_inc_ratio": ratio})
+    base = tables.save_and_reload(base, stage or work_path(lines.sparkSession, "line_features_base"))
+    aggs = [
+        (base.groupBy("item_id").agg(F.max("item_price").alias("list_price")), ["item_id"]),
+        (base.groupBy("category").agg(F.percentile("item_price", 0.25).alias("__q1"),
+                                      F.percentile("item_price", 0.75).alias("__q3")), ["category"]),
+        (base.groupBy(*baskets.BASKET).agg(F.sum("item_price").alias("basket_value"),
+                                           F.count("*").cast("long").alias("basket_size")), baskets.BASKET),
+        *baskets.match_counts(base, MATCHES),
+        *baskets.variety_counts(base, VARIETY),
+        (base.groupBy("user_id").agg(F.sum("item_price").alias("user_total_expen"),
+                                     F.count("*").cast("long").alias("user_total_items")), ["user_id"]),
+    ]
+    days = base.select(*baskets.BASKET).distinct()
+    w = Window.partitionBy("user_id").orderBy("order_date")
+    aggs.append((days.withColumn("purchase_number", F.dense_rank().over(w).cast("long")), baskets.BASKET))
+    out = baskets.attach_all(base, aggs)
+    lp, price = F.col("list_price"), F.col("item_price")
+    return out.withColumns({
+        "discount_abs": lp - price,
+        "discount_pc": F.when(lp == 0, F.lit(0.0)).otherwise((lp - price) / lp),
+        "is_discount": ((lp - price) > 0).cast("int"),
+        "tier": F.when(price >= F.col("__q3"), "luxus").when(price <= F.col("__q1"), "cheap").otherwise("neutral"),
+        "basket_big": (F.col("basket_size") > 1).cast("int"),
         "same_item_flag": (F.col("order_same_item") > 1).cast("int"),
         "same_category_flag": (F.col("item_basket_same_category") > 1).cast("int"),
         "item_size_diff_flag": (F.col("item_basket_size_diff") > 1).cast("int"),
@@ -182,8 +201,7 @@ def line_features(lines: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
         "first_order": (F.col("order_date") == F.col("user_reg_date")).cast("int"),
         "order_month_no": F.month("order_date"),
         "order_weekday_no": F.dayofweek("order_date"),
-    })
-    return out
+    }).drop("__q1", "__q3")
 
 
 def read_lookups(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

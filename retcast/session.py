@@ -28,11 +28,12 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "retcast") -> SparkSession:
+                  app_name: str = "retcast", driver_memory: str = "8g") -> SparkSession:
     """Create or reuse a session with the recommended settings."""
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-               .config("spark.ui.enabled", "false"))
+               .config("spark.ui.enabled", "false")
+               .config("spark.driver.memory", driver_memory))
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
@@ -65,3 +66,11 @@ def work_path(spark: SparkSession, name: str, run_id: str | None = None) -> str:
     """A fresh folder for one job's output under the shared checkpoint folder."""
     run_id = run_id or uuid.uuid4().hex[:12]
     return f"{checkpoint_root(spark)}/retcast/{name}/{run_id}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(jpath))
