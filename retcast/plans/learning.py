@@ -115,9 +115,9 @@ def return_logit_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return coefficient_table(lines, ["item_price", "basket_size", "is_discount"])
 
 
-def boosting_curve(spark: SparkSession, data_dir: str, folds: int = 5, rounds: int = 100,
+def boosting_curve(spark: SparkSession, data_dir: str, folds: int = 5, rounds: int = 50,
                    step: float = 0.1, depth: int = 4) -> DataFrame:
-    """Validation log loss per boosting round over stratified folds, best round, early-stopped refit.
+    """Validation loss per boosting round over stratified folds, best round, early-stopped refit.
 
     Each fold's model is evaluated on its held-out fold at every round (one
     pass per fold via ``evaluateEachIteration``).  The refit uses the best
@@ -132,7 +132,7 @@ def boosting_curve(spark: SparkSession, data_dir: str, folds: int = 5, rounds: i
         model = fit_classifier("gbt", prep.transform(tr), len(MODEL_FEATURES),
                                {"stepSize": step, "maxIter": rounds, "maxDepth": depth})
         te_v = prep.transform(te).withColumn(LABEL, F.col(LABEL).cast("double"))
-        losses.append(model.evaluateEachIteration(te_v, "logLoss"))
+        losses.append(model.evaluateEachIteration(te_v))
     import statistics
     per_round = []
     for r in range(rounds):
