@@ -20,7 +20,11 @@ def reference_sql(name: str) -> str:
     Written for any engine that has the input tables registered under their
     own names; the tests run it in DuckDB and compare.
     """
-    return resources.files("retcast.plans").joinpath(f"{name}.sql").read_text()
+    for package in ("retcast.plans", "retcast.streaming"):
+        path = resources.files(package).joinpath(f"{name}.sql")
+        if path.is_file():
+            return path.read_text()
+    raise FileNotFoundError(f"no reference SQL for {name}")
 
 
 def labelled_lines(spark: SparkSession, data_dir: str) -> DataFrame:

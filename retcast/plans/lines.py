@@ -112,3 +112,21 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
             .agg(F.count("*").cast("long").alias("lines"), q.alias("__q"))
             .select("brand_id", "lines", *[F.col("__q")[i].alias(n)
                                            for i, n in enumerate(["p25", "p50", "p75", "p90"])]))
+
+
+def impute_age_pmm(spark: SparkSession, data_dir: str, m: int = 5, k: int = 5, seed: int = 123) -> DataFrame:
+    """Five completed draws of missing ages by predictive mean matching.
+
+    Predictors: title, price, basket value and size, customer spend and line
+    count.  Each missing age takes the observed age of one of the five donor
+    lines whose predicted age is nearest.
+    """
+    from retcast.operators import baskets, imputation
+    lines = baskets.customer_totals(baskets.basket_totals(clean_labelled(spark, data_dir)))
+    lines = lines.select("order_item_id", "age", "user_title", "item_price", "basket_value",
+                         F.col("basket_size").cast("double"), "user_total_expen",
+                         F.col("user_total_items").cast("double"))
+    lines = tables.save_and_reload(lines, work_path(spark, "impute_age_pmm_input"))
+    return imputation.impute_pmm(
+        lines, "age", ["item_price", "basket_value", "basket_size", "user_total_expen", "user_total_items"],
+        ["user_title"], "order_item_id", m, k, seed)
