@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from retcast.operators.prefix import prefix_sums
+
 EPS = 1e-15
 
 
@@ -44,12 +46,14 @@ def auc(df: DataFrame, by: Sequence[str] = (), p: str = "p", y: str = "y") -> Da
     """Area under the ROC curve per group; ties count one half.
 
     The share of (positive, negative) pairs ordered correctly, computed from
-    negatives below each distinct score, never by forming pairs.
+    negatives below each distinct score, never by forming pairs.  Running
+    counts come from :func:`retcast.operators.prefix.prefix_sums`.
     """
     by = list(by)
+    if not by:
+        return auc(df.withColumn("__all", F.lit(0)), ["__all"], p, y).drop("__all")
     counts = score_counts(df, by, p, y)
-    w = Window.partitionBy(*by).orderBy(p).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = counts.withColumn("neg_below", F.coalesce(F.sum("neg").over(w), F.lit(0)))
+    ranked = prefix_sums(counts, by, p, ["neg"]).withColumn("neg_below", F.col("neg_cum") - F.col("neg"))
     contrib = F.col("pos") * (F.col("neg_below") + F.col("neg") * F.lit(0.5))
     agg = ranked.groupBy(*by).agg(F.sum(contrib).alias("__num"), F.sum("pos").alias("__P"),
                                   F.sum("neg").alias("__N"))
@@ -57,14 +61,19 @@ def auc(df: DataFrame, by: Sequence[str] = (), p: str = "p", y: str = "y") -> Da
                                   F.col("__num") / (F.col("__P") * F.col("__N"))).alias("auc"))
 
 
+def _at_or_above(df: DataFrame, by: Sequence[str], p: str, y: str) -> DataFrame:
+    """Per group and distinct score: class totals and counts with a score at or above it."""
+    counts = score_counts(df, by, p, y)
+    totals = counts.groupBy(*by).agg(F.sum("pos").alias("__P"), F.sum("neg").alias("__N"))
+    ge = prefix_sums(counts, by, p, ["pos", "neg"], descending=True)
+    return (ge.withColumnsRenamed({"pos_cum": "__pos_ge", "neg_cum": "__neg_ge"})
+            .join(F.broadcast(totals), list(by), "inner"))
+
+
 def roc_curve(df: DataFrame, by: Sequence[str] = (), p: str = "p", y: str = "y") -> DataFrame:
     """True- and false-positive rates at every distinct score (decision ``p >= t``)."""
     by = list(by)
-    counts = score_counts(df, by, p, y)
-    w_all = Window.partitionBy(*by)
-    w_ge = Window.partitionBy(*by).orderBy(F.desc(p)).rowsBetween(Window.unboundedPreceding, 0)
-    out = (counts.withColumn("__P", F.sum("pos").over(w_all)).withColumn("__N", F.sum("neg").over(w_all))
-           .withColumn("__pos_ge", F.sum("pos").over(w_ge)).withColumn("__neg_ge", F.sum("neg").over(w_ge)))
+    out = _at_or_above(df, by, p, y)
     return out.select(*by, F.col(p).alias("threshold"),
                       F.try_divide(F.col("__pos_ge").cast("double"), F.col("__P").cast("double")).alias("tpr"),
                       F.try_divide(F.col("__neg_ge").cast("double"), F.col("__N").cast("double")).alias("fpr"))
@@ -74,22 +83,18 @@ def youden_cutoff(df: DataFrame, by: Sequence[str] = (), p: str = "p", y: str =
     """Cut-off maximizing sensitivity + specificity (decision ``p >= cutoff``).
 
     Candidates are the distinct scores; the smallest wins a tie.  Ties are
-    compared exactly as ``pos_ge * N + neg_lt * P``, an integer.
+    compared exactly as ``pos_ge * N + neg_lt * P``, an integer.  The best
+    candidate per group is an arg-max aggregate, not a window over the group.
     """
     by = list(by)
-    counts = score_counts(df, by, p, y)
-    w_all = Window.partitionBy(*by)
-    w_ge = Window.partitionBy(*by).orderBy(F.desc(p)).rowsBetween(Window.unboundedPreceding, 0)
-    out = (counts.withColumn("__P", F.sum("pos").over(w_all)).withColumn("__N", F.sum("neg").over(w_all))
-           .withColumn("__pos_ge", F.sum("pos").over(w_ge)).withColumn("__neg_ge", F.sum("neg").over(w_ge)))
-    out = out.withColumn("__neg_lt", F.col("__N") - F.col("__neg_ge"))
+    out = _at_or_above(df, by, p, y).withColumn("__neg_lt", F.col("__N") - F.col("__neg_ge"))
     score = (F.col("__pos_ge").cast("decimal(38,0)") * F.col("__N")
              + F.col("__neg_lt").cast("decimal(38,0)") * F.col("__P"))
-    w = Window.partitionBy(*by).orderBy(score.desc(), F.asc(p))
-    best = out.withColumn("__r", F.row_number().over(w)).where("__r = 1")
-    return best.select(*by, F.col(p).alias("cutoff"),
-                       F.try_divide(F.col("__neg_lt").cast("double"), F.col("__N").cast("double")).alias("specificity"),
-                       F.try_divide(F.col("__pos_ge").cast("double"), F.col("__P").cast("double")).alias("sensitivity"))
+    best = out.groupBy(*by).agg(F.min_by(F.struct(p, "__neg_lt", "__N", "__pos_ge", "__P"),
+                                         F.struct((-score).alias("s"), F.col(p).alias("t"))).alias("b"))
+    return best.select(*by, F.col(f"b.{p}").alias("cutoff"),
+                       F.try_divide(F.col("b.__neg_lt").cast("double"), F.col("b.__N").cast("double")).alias("specificity"),
+                       F.try_divide(F.col("b.__pos_ge").cast("double"), F.col("b.__P").cast("double")).alias("sensitivity"))
 
 
 def log_loss(df: DataFrame, by: Sequence[str] = (), p: str = "p", y: str = "y", eps: float = EPS) -> DataFrame:

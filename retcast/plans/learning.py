@@ -334,26 +334,41 @@ def stratified_folds(spark: SparkSession, data_dir: str, k: int = 4, seed: int =
 def _fit_calibrated(learner: str, train: DataFrame, n_draws: int, seed: int, space: dict | None):
     """Tune on an 80/20 split, refit on 90% and calibrate on the other 10%.
 
-    Returns ``(score, kind)`` where ``score(df)`` gives ``p_raw`` and ``p_cal``.
+    Returns ``(score, params)`` where ``score(df)`` gives ``p_raw`` and ``p_cal``.
+    The split tables and the prepared training rows are persisted while they
+    are reused, and released afterwards.
     """
+    held: list[DataFrame] = []
+
+    def keep(df: DataFrame) -> DataFrame:
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        held.append(df)
+        return df
+
     params = {}
     if learner != "lr" and n_draws > 0:
-        parts = splits.stratified_split(train, LABEL, "order_item_id", 0.8, seed)
+        parts = keep(splits.stratified_split(train, LABEL, "order_item_id", 0.8, seed))
         tr, va = parts.where(F.col("part") == "train"), parts.where(F.col("part") == "holdout")
         prep = FeaturePrep().fit(tr)
         trials = tuning.random_search(learner, prep.transform(tr), prep.transform(va), len(MODEL_FEATURES),
                                       n_draws, seed, space if space is not None else tuning.SPACES[learner])
         params = tuning.best_trial(trials)["params"]
-    parts = splits.stratified_split(train, LABEL, "order_item_id", 0.9, seed + 1)
+    parts = keep(splits.stratified_split(train, LABEL, "order_item_id", 0.9, seed + 1))
     fit_part = parts.where(F.col("part") == "train")
     cal_part = parts.where(F.col("part") == "holdout")
     prep = FeaturePrep().fit(fit_part)
-    model = fit_classifier(learner, prep.transform(fit_part), len(MODEL_FEATURES), params)
+    prep.woe.table = keep(prep.woe.table)
+    model = fit_classifier(learner, keep(prep.transform(fit_part)), len(MODEL_FEATURES), params)
     cal_scores = predict(model, prep.transform(cal_part), "p_raw")
     platt = PlattCalibrator().fit(cal_scores)
 
     def score(df: DataFrame) -> DataFrame:
         return platt.transform(predict(model, prep.transform(df), "p_raw"))
+
+    def release() -> None:
+        for df in held:
+            df.unpersist()
+    score.release = release
     return score, params
 
 
@@ -372,7 +387,7 @@ def _run_dir(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def nested_cross_validation(spark: SparkSession, data_dir: str, out: str | None = None, k: int = 4,
-                            n_draws: int = 2, seed: int = 42, models: list[str] | None = None) -> DataFrame:
+                            n_draws: int = 1, seed: int = 42, models: list[str] | None = None) -> DataFrame:
     """Out-of-fold raw and calibrated predictions of four tuned models.
 
     Each (fold, model) result is written as its own folder under ``out``;
@@ -383,7 +398,8 @@ def nested_cross_validation(spark: SparkSession, data_dir: str, out: str | None
     out = out or _run_dir(spark, data_dir, "nested_cross_validation")
     models = models or MODELS
     lines = feature_lines(spark, data_dir, out=f"{out}/_input")
-    lines = splits.stratified_folds(lines, LABEL, "order_item_id", k, seed)
+    lines = tables.save_and_reload(splits.stratified_folds(lines, LABEL, "order_item_id", k, seed),
+                                   f"{out}/_folds")
     for f in range(k):
         train = lines.where(F.col("fold") != f).drop("fold")
         test = lines.where(F.col("fold") == f)
@@ -395,6 +411,7 @@ def nested_cross_validation(spark: SparkSession, data_dir: str, out: str | None
                                        CV_SPACES.get(CV_LEARNERS[m], {}))
             pred = score(test).select("order_item_id", F.col("p_raw").cast("double"), F.col("p_cal").cast("double"))
             pred.write.mode("overwrite").parquet(target)
+            score.release()
     preds = spark.read.parquet(f"{out}/predictions")
     result = preds.select("order_item_id", "model", F.col("fold").cast("int"), "p_raw", "p_cal")
     _save_thresholds(spark, result, lines, out)
@@ -425,7 +442,9 @@ def final_scoring(spark: SparkSession, data_dir: str, out: str | None = None, n_
     scored = pend.select("order_item_id", "item_price")
     for m in MODELS:
         score, _ = _fit_calibrated(CV_LEARNERS[m], train, n_draws, seed, CV_SPACES.get(CV_LEARNERS[m], {}))
-        s = score(pend).select("order_item_id", F.col("p_cal").alias(f"{m}_cal"))
+        s = tables.save_and_reload(score(pend).select("order_item_id", F.col("p_cal").alias(f"{m}_cal")),
+                                   work_path(spark, f"final_scoring_{m}"))
+        score.release()
         scored = scored.join(s, "order_item_id", "left")
     dec = {m: (F.col(f"{m}_cal").cast(ensemble.SCORE_DECIMAL) > F.lit(thr[m][0])).cast("int") for m in MODELS}
     priority = sorted(MODELS, key=lambda m: (-thr[m][1], MODELS.index(m)))
