@@ -9,9 +9,11 @@ on the raw lines.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from retcast.operators.prefix import prefix_sums
+
 from retcast.operators.profiling import rate_by_value
 
 LABEL = "return"
@@ -20,35 +22,11 @@ LABEL = "return"
 def running_totals(hist: DataFrame, order: str, value: str, out: str, n_buckets: int = 64) -> DataFrame:
     """Running sum of ``value`` in ascending ``order`` without one global partition.
 
-    The ordered rows are cut into ranges, each range is totalled, the offsets
-    of the ranges come from a running sum over that small table, and the
-    final running sum is taken within each range only.
-    """
-    ranged = _range_bucket(hist, order, n_buckets)
-    totals = ranged.groupBy("__bucket").agg(F.sum(value).alias("__tot"))
-    offsets = totals.withColumn(
-        "__off", F.coalesce(F.sum("__tot").over(
-            Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    w = Window.partitionBy("__bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    return (ranged.join(F.broadcast(offsets.select("__bucket", "__off")), "__bucket")
-            .withColumn(out, F.col("__off") + F.sum(value).over(w))
-            .drop("__bucket", "__off"))
-
-
-def _range_bucket(df: DataFrame, order: str, n_buckets: int) -> DataFrame:
-    """Assign each row to one of ``n_buckets`` contiguous ranges of ``order``.
-
-    Range boundaries come from an approximate quantile sketch (a few numbers),
-    so rows are spread over ranges without sorting the whole table in one task.
+    ``order`` is unique in a histogram, so this is a prefix sum over its rows
+    (:func:`retcast.operators.prefix.prefix_sums`).
     """
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    cuts = df.approxQuantile(order, probs, 0.001)
-    cuts = sorted(set(c for c in cuts if c is not None))
-    if not cuts:
-        return df.withColumn("__bucket", F.lit(0))
-    edges = F.array(*[F.lit(float(c)) for c in cuts])
-    idx = F.size(F.filter(edges, lambda e: e < F.col(order)))
-    return df.withColumn("__bucket", idx)
+    return (prefix_sums(hist, [], order, [value], n_ranges=n_buckets, suffix="__cum")
+            .withColumnRenamed(f"{value}__cum", out))
 
 
 def equal_frequency_edges(hist: DataFrame, n: int, total: int, value: str = "value",

@@ -49,11 +49,21 @@ def auc(df: DataFrame, by: Sequence[str] = (), p: str = "p", y: str = "y") -> Da
     negatives below each distinct score, never by forming pairs.  Running
     counts come from :func:`retcast.operators.prefix.prefix_sums`.
     """
+    return auc_from_counts(score_counts(df, by, p, y), by, p)
+
+
+def auc_from_counts(counts: DataFrame, by: Sequence[str] = (), p: str = "p",
+                    staged: bool = False) -> DataFrame:
+    """AUC from class counts per group and distinct score (:func:`score_counts`).
+
+    Coarser groupings can be evaluated from one count table by summing its
+    counts, so the scored lines are read once for all of them.
+    """
     by = list(by)
     if not by:
-        return auc(df.withColumn("__all", F.lit(0)), ["__all"], p, y).drop("__all")
-    counts = score_counts(df, by, p, y)
-    ranked = prefix_sums(counts, by, p, ["neg"]).withColumn("neg_below", F.col("neg_cum") - F.col("neg"))
+        return auc_from_counts(counts.withColumn("__all", F.lit(0)), ["__all"], p, staged).drop("__all")
+    ranked = prefix_sums(counts, by, p, ["neg"], staged=staged) \
+        .withColumn("neg_below", F.col("neg_cum") - F.col("neg"))
     contrib = F.col("pos") * (F.col("neg_below") + F.col("neg") * F.lit(0.5))
     agg = ranked.groupBy(*by).agg(F.sum(contrib).alias("__num"), F.sum("pos").alias("__P"),
                                   F.sum("neg").alias("__N"))

@@ -6,6 +6,10 @@ order key is cut into ranges by an approximate quantile sketch, each
 that small table, and the final running sum is taken within each
 (group, range) only.  The result is exact; only the balance of the ranges
 depends on the sketch.
+
+The sketch is a job of its own, so the input is first written to the shared
+stage folder: the sketch and the sums then read that copy instead of running
+the plan that produced the input twice.
 """
 
 from __future__ import annotations
@@ -15,6 +19,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from retcast.session import work_path
+from retcast.sources.tables import save_and_reload
+
 
 def range_index(df: DataFrame, order: str, n_ranges: int = 64, rel_error: float = 0.001) -> DataFrame:
     """Add ``__range``: the number of sketch cut points strictly below ``order``."""
@@ -27,13 +34,17 @@ def range_index(df: DataFrame, order: str, n_ranges: int = 64, rel_error: float
 
 
 def prefix_sums(df: DataFrame, by: Sequence[str], order: str, values: Sequence[str],
-                descending: bool = False, n_ranges: int = 64, suffix: str = "_cum") -> DataFrame:
+                descending: bool = False, n_ranges: int = 64, suffix: str = "_cum",
+                staged: bool = False) -> DataFrame:
     """Inclusive running sums of ``values`` within ``by`` in the order of ``order``.
 
     Rows with equal ``order`` must be unique within a group (aggregate them
-    first), so the running sum is well defined.
+    first), so the running sum is well defined.  ``staged=True`` says that
+    ``df`` already reads a written table, so it is not written again.
     """
     by = list(by)
+    if not staged:
+        df = save_and_reload(df, work_path(df.sparkSession, "prefix_sums"))
     ranged = range_index(df, order, n_ranges)
     if descending:
         ranged = ranged.withColumn("__range", -F.col("__range"))

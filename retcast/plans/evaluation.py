@@ -15,7 +15,9 @@ from retcast.operators import binning, decisions as D, ensemble, metrics
 from retcast.operators.calibration import apply_platt, fit_platt
 from retcast.plans.common import MODELS, labelled_lines, score_rows
 from retcast.plans.profiles import price_bin_edges
+from retcast.session import work_path
 from retcast.sources import tables
+from retcast.sources.tables import save_and_reload
 
 GROUP = ["model", "kind", "fold"]
 
@@ -170,9 +172,11 @@ def confusion_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def auc_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC per model, kind and fold, and over all folds as fold -1."""
-    s = score_rows(spark, data_dir)
-    per_fold = metrics.auc(s, GROUP)
-    overall = metrics.auc(s, ["model", "kind"]).withColumn("fold", F.lit(-1))
+    counts = save_and_reload(metrics.score_counts(score_rows(spark, data_dir), GROUP),
+                             work_path(spark, "auc_by_model"))
+    per_fold = metrics.auc_from_counts(counts, GROUP, staged=True)
+    all_folds = counts.groupBy("model", "kind", "p").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    overall = metrics.auc_from_counts(all_folds, ["model", "kind"]).withColumn("fold", F.lit(-1))
     return per_fold.select(*GROUP, "auc").unionByName(overall.select(*GROUP, "auc"))
 
 
