@@ -71,8 +71,8 @@ def _fit_and_score(spark: SparkSession, data_dir: str, kind: str, params: dict |
     train = prep.transform(fit_rows).select("order_item_id", "features", LABEL) \
         .persist(StorageLevel.MEMORY_AND_DISK)
     model = fit_classifier(kind, train, len(MODEL_FEATURES), params)
-    out = predict(model, prep.transform(eval_rows)).select("order_item_id", "p_return")
-    return out
+    train.unpersist()
+    return predict(model, prep.transform(eval_rows)).select("order_item_id", "p_return")
 
 
 def random_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -381,37 +381,47 @@ CV_SPACES = {
 }
 
 
-def _run_dir(spark: SparkSession, data_dir: str, name: str) -> str:
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+def _run_dir(spark: SparkSession, data_dir: str, name: str, **settings) -> str:
+    """A run folder named by its input and settings, so only a rerun of the same run resumes from it."""
+    key = "|".join([data_dir.rstrip("/")] + [f"{k}={settings[k]}" for k in sorted(settings)])
+    tag = hashlib.sha1(key.encode()).hexdigest()[:12]
     return work_path(spark, name, tag)
 
 
 def nested_cross_validation(spark: SparkSession, data_dir: str, out: str | None = None, k: int = 4,
-                            n_draws: int = 1, seed: int = 42, models: list[str] | None = None) -> DataFrame:
+                            n_draws: int = 1, seed: int = 42, models: list[str] | None = None,
+                            parallelism: int = tuning.PARALLELISM) -> DataFrame:
     """Out-of-fold raw and calibrated predictions of four tuned models.
 
     Each (fold, model) result is written as its own folder under ``out``;
     a rerun skips every folder that is already complete, so a stopped run
-    resumes without refitting finished folds.  The per-fold best thresholds
-    and mean costs of each model are saved next to the predictions.
+    resumes without refitting finished folds.  The (fold, model) fits are
+    independent and run ``parallelism`` at a time.  The per-fold best
+    thresholds and mean costs of each model are saved next to the predictions.
     """
-    out = out or _run_dir(spark, data_dir, "nested_cross_validation")
+    out = out or _run_dir(spark, data_dir, "nested_cross_validation", k=k, n_draws=n_draws, seed=seed,
+                          spaces=sorted((m, sorted(v.items())) for m, v in CV_SPACES.items()))
     models = models or MODELS
     lines = feature_lines(spark, data_dir, out=f"{out}/_input")
     lines = tables.save_and_reload(splits.stratified_folds(lines, LABEL, "order_item_id", k, seed),
                                    f"{out}/_folds")
-    for f in range(k):
+
+    def fit_fold(f: int, m: str, target: str) -> None:
         train = lines.where(F.col("fold") != f).drop("fold")
         test = lines.where(F.col("fold") == f)
+        score, _ = _fit_calibrated(CV_LEARNERS[m], train, n_draws, seed + f,
+                                   CV_SPACES.get(CV_LEARNERS[m], {}))
+        pred = score(test).select("order_item_id", F.col("p_raw").cast("double"), F.col("p_cal").cast("double"))
+        pred.write.mode("overwrite").parquet(target)
+        score.release()
+
+    tasks = []
+    for f in range(k):
         for m in models:
             target = f"{out}/predictions/fold={f}/model={m}"
-            if path_exists(spark, f"{target}/_SUCCESS"):
-                continue
-            score, _ = _fit_calibrated(CV_LEARNERS[m], train, n_draws, seed + f,
-                                       CV_SPACES.get(CV_LEARNERS[m], {}))
-            pred = score(test).select("order_item_id", F.col("p_raw").cast("double"), F.col("p_cal").cast("double"))
-            pred.write.mode("overwrite").parquet(target)
-            score.release()
+            if not path_exists(spark, f"{target}/_SUCCESS"):
+                tasks.append(lambda f=f, m=m, target=target: fit_fold(f, m, target))
+    tuning.run_parallel(tasks, parallelism)
     preds = spark.read.parquet(f"{out}/predictions")
     result = preds.select("order_item_id", "model", F.col("fold").cast("int"), "p_raw", "p_cal")
     _save_thresholds(spark, result, lines, out)
@@ -429,7 +439,7 @@ def _save_thresholds(spark: SparkSession, preds: DataFrame, lines: DataFrame, ou
 
 
 def final_scoring(spark: SparkSession, data_dir: str, out: str | None = None, n_draws: int = 0,
-                  seed: int = 42) -> DataFrame:
+                  seed: int = 42, parallelism: int = tuning.PARALLELISM) -> DataFrame:
     """Score the pending lines: four calibrated models, saved thresholds, vote, free items.
 
     Thresholds and the model ranking for ties come from the saved fold
@@ -440,11 +450,15 @@ def final_scoring(spark: SparkSession, data_dir: str, out: str | None = None, n_
     train = feature_lines(spark, data_dir)
     pend = feature_lines(spark, data_dir, pending=True)
     scored = pend.select("order_item_id", "item_price")
-    for m in MODELS:
+
+    def fit_and_score(m: str) -> DataFrame:
         score, _ = _fit_calibrated(CV_LEARNERS[m], train, n_draws, seed, CV_SPACES.get(CV_LEARNERS[m], {}))
         s = tables.save_and_reload(score(pend).select("order_item_id", F.col("p_cal").alias(f"{m}_cal")),
                                    work_path(spark, f"final_scoring_{m}"))
         score.release()
+        return s
+
+    for s in tuning.run_parallel([lambda m=m: fit_and_score(m) for m in MODELS], parallelism):
         scored = scored.join(s, "order_item_id", "left")
     dec = {m: (F.col(f"{m}_cal").cast(ensemble.SCORE_DECIMAL) > F.lit(thr[m][0])).cast("int") for m in MODELS}
     priority = sorted(MODELS, key=lambda m: (-thr[m][1], MODELS.index(m)))
