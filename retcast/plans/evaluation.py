@@ -267,3 +267,37 @@ def greedy_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(
         [(r["round"], r["added"], r["members"], float(r["accuracy"])) for r in rounds],
         "round int, added string, members array<string>, accuracy double")
+
+
+def fold_costs_by_price_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Costs per model, score kind, fold and equal-frequency price bin.
+
+    Each (model, kind, fold) decides with its own best threshold; beside the
+    model's cost the bin shows what never warning and always warning would
+    cost there.  ``gap`` is the model's cost minus the better fixed rule, so a
+    negative gap marks a band where the threshold loses money.  The threshold
+    table has one row per (model, kind, fold) and is broadcast.
+    """
+    edges = price_bin_edges(spark, data_dir)
+    s = score_rows(spark, data_dir)
+    best = best_thresholds(s).select(*GROUP, F.col("best_threshold").cast("decimal(10,2)").alias("t"))
+    lines = s.join(F.broadcast(best), GROUP, "inner")
+    y, v = F.col("y"), F.col("v")
+    d = (F.col("p").cast(ensemble.SCORE_DECIMAL) > F.col("t")).cast("int")
+    agg = (lines.withColumn("bin_no", binning.bin_index(v, edges)).withColumn("d", d)
+           .groupBy(*GROUP, "bin_no").agg(
+               F.first("t").alias("threshold"),
+               F.count("*").cast("long").alias("lines"),
+               F.sum("y").cast("long").alias("returns"),
+               F.sum(v.cast(D.PRICE_DECIMAL)).alias("price_sum"),
+               F.count_if((F.col("d") == 1) & (y == 0)).cast("long").alias("fp"),
+               F.count_if((F.col("d") == 0) & (y == 1)).cast("long").alias("fn"),
+               F.sum(D.row_cost(y, F.col("d"), v)).alias("cost"),
+               F.sum(D.row_cost(y, F.lit(0), v)).alias("never_cost"),
+               F.sum(D.row_cost(y, F.lit(1), v)).alias("always_cost")))
+    return agg.select(
+        *GROUP, "bin_no", F.col("threshold").cast("double").alias("threshold"), "lines", "returns",
+        (F.col("price_sum") / F.col("lines")).cast("double").alias("mean_price"), "fp", "fn",
+        F.col("cost").cast("double").alias("cost"), F.col("never_cost").cast("double").alias("never_cost"),
+        F.col("always_cost").cast("double").alias("always_cost"),
+        (F.col("cost") - F.greatest("never_cost", "always_cost")).cast("double").alias("gap"))
