@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 LABEL = "return"
@@ -46,16 +46,17 @@ def label_totals(df: DataFrame, label: str = LABEL) -> tuple[int, int]:
     return int(row["r"] or 0), int(row["k"] or 0)
 
 
-def woe_expr(r: Column, k: Column, tr: float, tk: float) -> Column:
+def woe_expr(r: Column, k: Column, tr: float | Column, tk: float | Column) -> Column:
     """Weight of evidence ``ln((R/TR) / (K/TK))``, positive when prone to return.
 
     A level with no kept lines uses ``ln((R*TK + TR) / TR)``, one with no
     returned lines ``ln(TK / (K*TR + TK))``; a level with neither gives 0.
+    The totals may be numbers or columns (totals that differ per fold).
     """
     r = r.cast("double")
     k = k.cast("double")
-    tr = F.lit(float(tr))
-    tk = F.lit(float(tk))
+    tr = tr.cast("double") if isinstance(tr, Column) else F.lit(float(tr))
+    tk = tk.cast("double") if isinstance(tk, Column) else F.lit(float(tk))
     return (F.when((r == 0) & (k == 0), F.lit(0.0))
             .when(k == 0, F.log((r * tk + tr) / tr))
             .when(r == 0, F.log(tk / (k * tr + tk)))
@@ -207,3 +208,37 @@ def one_hot_index(df: DataFrame, cols: Sequence[str]) -> DataFrame:
               .groupBy("column_name", "level").agg(F.count("*").cast("long").alias("lines")))
     w = Window.partitionBy("column_name").orderBy(F.desc("lines"), F.asc("level"))
     return counts.withColumn("position", (F.row_number().over(w) - 1).cast("int"))
+
+
+def out_of_fold_woe(df: DataFrame, cols: Sequence[str], fold: str = "fold", label: str = LABEL,
+                    prefix: str = "woe_") -> DataFrame:
+    """Each row's WOE per column, fitted on the rows of the other folds only.
+
+    A row's own label never enters its encoding, so a model trained on these
+    columns cannot read its labels back from them.  One aggregate per column
+    gives counts per (level, fold); a level's counts in the other folds are
+    its total minus its own fold, so no refit per fold is needed.  The window
+    over a level holds at most one row per fold, however hot the level is.
+    Fold totals are one row per fold and are broadcast.  A level seen only in
+    the row's own fold gets 0.
+    """
+    y = F.col(label)
+    fold_totals = df.groupBy(fold).agg(F.sum(y).cast("long").alias("__tr_f"),
+                                       F.sum(1 - y).cast("long").alias("__tk_f"))
+    everything = Window.partitionBy()
+    fold_totals = fold_totals.select(
+        fold, (F.sum("__tr_f").over(everything) - F.col("__tr_f")).alias("__tr"),
+        (F.sum("__tk_f").over(everything) - F.col("__tk_f")).alias("__tk"))
+    out = df
+    for c in cols:
+        counts = df.groupBy(c, fold).agg(F.sum(y).cast("long").alias("__r_f"),
+                                         F.sum(1 - y).cast("long").alias("__k_f"))
+        level = Window.partitionBy(c)
+        enc = (counts.join(F.broadcast(fold_totals), fold)
+               .select(F.col(c).alias("__lvl"), F.col(fold).alias("__fold"),
+                       woe_expr(F.sum("__r_f").over(level) - F.col("__r_f"),
+                                F.sum("__k_f").over(level) - F.col("__k_f"),
+                                F.col("__tr"), F.col("__tk")).alias(f"{prefix}{c}")))
+        cond = [F.col(c).eqNullSafe(F.col("__lvl")), F.col(fold) == F.col("__fold")]
+        out = out.join(enc, cond, "left").drop("__lvl", "__fold")
+    return out

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retcast.operators import baskets, cleaning, encoding, selection
+from retcast.operators import baskets, cleaning, encoding, selection, splits
 from retcast.plans.common import clean_labelled, clean_pending
+from retcast.session import work_path
+from retcast.sources.tables import save_and_reload
 
 WOE_COLUMNS = ["user_id", "item_id", "item_size", "brand_id", "basket_size"]
 IV_COLUMNS = ["user_id", "item_id", "item_size", "brand_id", "user_title", "user_state",
@@ -65,3 +67,20 @@ def one_hot_index(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = clean_labelled(spark, data_dir)
     return encoding.one_hot_index(lines, ["user_title", "user_state", "item_size", "item_color"]) \
         .select("column_name", "level", "lines", "position")
+
+
+def out_of_fold_woe(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 18) -> DataFrame:
+    """Customer and item WOE of every labelled line from the other folds only.
+
+    The folds are the stratified folds of the labelled lines (the same
+    assignment as the fold query); a line's own label, and every label of its
+    fold, is left out of its encoding.  Use these columns to train on, and
+    the full-table WOE (:func:`woe_table`) only for lines that are scored.
+    """
+    folds = splits.stratified_folds(clean_labelled(spark, data_dir), "return", "order_item_id", k, seed)
+    # The encoder reads its input once per column and once for the fold
+    # totals; the folded lines are written once so the ranking runs once.
+    lines = save_and_reload(folds.select("order_item_id", "fold", "user_id", "item_id", "return"),
+                            work_path(spark, "out_of_fold_woe"))
+    enc = encoding.out_of_fold_woe(lines, ["user_id", "item_id"])
+    return enc.select("order_item_id", "fold", "woe_user_id", "woe_item_id")
