@@ -144,6 +144,29 @@ def purchase_number(df: DataFrame) -> DataFrame:
     return _attach(df, ranked, BASKET)
 
 
+def earlier_basket_history(df: DataFrame, label: str = "return") -> DataFrame:
+    """Baskets, lines and returns of the customer on earlier order days only.
+
+    Each line sees only baskets strictly before its own order day, so its own
+    label and those of its basket never enter the feature.  Lines are first
+    reduced to one row per (customer, day); the ordered window runs over that
+    table, whose partitions are bounded by the number of calendar days.  A
+    line without a customer or an order day gets nulls.
+    """
+    days = (df.where(F.col("user_id").isNotNull() & F.col("order_date").isNotNull())
+            .groupBy(*BASKET).agg(F.count("*").cast("long").alias("__n"),
+                                  F.sum(F.col(label)).cast("long").alias("__r")))
+    before = Window.partitionBy("user_id").orderBy("order_date").rowsBetween(Window.unboundedPreceding, -1)
+    hist = days.select(
+        *BASKET,
+        F.count("*").over(before).cast("long").alias("prior_baskets"),
+        F.coalesce(F.sum("__n").over(before), F.lit(0)).cast("long").alias("prior_lines"),
+        F.coalesce(F.sum("__r").over(before), F.lit(0)).cast("long").alias("prior_returns"))
+    out = df.join(hist, BASKET, "left")
+    return out.withColumn("prior_return_rate",
+                          F.try_divide(F.col("prior_returns").cast("double"), F.col("prior_lines").cast("double")))
+
+
 def category_flag(df: DataFrame, cat: str = "category") -> DataFrame:
     """1 when the line's item has a known category."""
     return df.withColumn("category_known", (F.col(cat) != F.lit(UNKNOWN)).cast("int"))

@@ -99,6 +99,18 @@ def purchase_number(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.purchase_number(lines).select("order_item_id", "purchase_number")
 
 
+def customer_return_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer's baskets, lines and return rate before each line's order day.
+
+    A leak-free customer feature: unlike the customer WOE or totals, it uses
+    no label of the line itself nor of any later basket.  The rate is null
+    for a customer's first basket.
+    """
+    lines = clean_labelled(spark, data_dir).select("order_item_id", "user_id", "order_date", "return")
+    return baskets.earlier_basket_history(lines).select(
+        "order_item_id", "prior_baskets", "prior_lines", "prior_returns", "prior_return_rate")
+
+
 def color_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Colour group of each line by exact spelling; unknown spellings are ``other``."""
     out = enrich.map_categories(labelled_lines(spark, data_dir), "item_color",
