@@ -125,14 +125,16 @@ def boosting_curve(spark: SparkSession, data_dir: str, folds: int = 5, rounds: i
     """
     fit_rows, eval_rows = _holdout(feature_lines(spark, data_dir))
     data = splits.stratified_folds(fit_rows, LABEL, "order_item_id", folds).persist(StorageLevel.MEMORY_AND_DISK)
-    losses = []
-    for f in range(folds):
+
+    def fold_losses(f: int) -> list[float]:
         tr, te = data.where(F.col("fold") != f), data.where(F.col("fold") == f)
         prep = FeaturePrep().fit(tr)
         model = fit_classifier("gbt", prep.transform(tr), len(MODEL_FEATURES),
                                {"stepSize": step, "maxIter": rounds, "maxDepth": depth})
         te_v = prep.transform(te).withColumn(LABEL, F.col(LABEL).cast("double"))
-        losses.append(model.evaluateEachIteration(te_v))
+        return list(model.evaluateEachIteration(te_v))
+
+    losses = tuning.run_parallel([lambda f=f: fold_losses(f) for f in range(folds)])
     import statistics
     per_round = []
     for r in range(rounds):
@@ -193,19 +195,24 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     from pyspark.ml.feature import VectorAssembler
     tr, va = _split_prepared(spark, data_dir)
     sets = {"full": MODEL_FEATURES, "no_woe": [c for c in MODEL_FEATURES if not c.startswith("woe_")]}
-    out = None
-    for set_name, cols in sets.items():
+    learners = ["lr", "rf", "gbt", "mlp", "tree"]
+    tr = tr.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def fit_one(set_name: str, cols: list[str], learner: str) -> DataFrame:
         a = VectorAssembler(inputCols=cols, outputCol="fs")
-        trs = a.transform(tr.drop("fs")).persist(StorageLevel.MEMORY_AND_DISK)
-        vas = a.transform(va.drop("fs"))
-        for learner in ["lr", "rf", "gbt", "mlp", "tree"]:
-            params = {"numTrees": 50} if learner == "rf" else None
-            clf = make_classifier(learner, len(cols), params, features="fs")
-            model = clf.fit(trs.withColumn(LABEL, F.col(LABEL).cast("double")))
-            scored = predict(model, vas).select(F.col("p_return").alias("p"), F.col(LABEL).alias("y")) \
-                .withColumn("learner", F.lit(learner)).withColumn("feature_set", F.lit(set_name))
-            out = scored if out is None else out.unionByName(scored)
-        trs.unpersist()
+        params = {"numTrees": 50} if learner == "rf" else None
+        clf = make_classifier(learner, len(cols), params, features="fs")
+        model = clf.fit(a.transform(tr.drop("fs")).withColumn(LABEL, F.col(LABEL).cast("double")))
+        return predict(model, a.transform(va.drop("fs"))) \
+            .select(F.col("p_return").alias("p"), F.col(LABEL).alias("y")) \
+            .withColumn("learner", F.lit(learner)).withColumn("feature_set", F.lit(set_name))
+
+    scored = tuning.run_parallel([lambda s=s, c=c, m=m: fit_one(s, c, m)
+                                  for s, c in sets.items() for m in learners])
+    tr.unpersist()
+    out = scored[0]
+    for part in scored[1:]:
+        out = out.unionByName(part)
     by = ["learner", "feature_set"]
     conf = metrics.confusion(out, 0.5, by)
     auc = metrics.auc(out, by)
