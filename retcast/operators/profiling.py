@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LABEL = "return"
@@ -153,10 +153,12 @@ def group_mode(df: DataFrame, key: str, col: str, value_name: str = "mode",
                count_name: str = "mode_count") -> DataFrame:
     """Most frequent value per group with its count; the smallest value on a tie.
 
-    Counts per (group, value) are aggregated first; the ranking then runs over
-    those counts, never over raw rows.
+    Counts per (group, value) are aggregated first; the winner per group is an
+    arg-min aggregate over ``(-count, value)``, so even a group with many
+    values is reduced map-side and never ranked in one task.
     """
     counts = df.groupBy(key, col).agg(F.count("*").cast("long").alias(count_name))
-    w = Window.partitionBy(key).orderBy(F.desc(count_name), F.asc(col))
-    return (counts.withColumn("__r", F.row_number().over(w)).where("__r = 1")
-            .select(key, F.col(col).alias(value_name), count_name))
+    order = F.struct((-F.col(count_name)).alias("c"), F.col(col).alias("v"))
+    best = counts.groupBy(key).agg(F.min_by(F.struct(F.col(col).alias("v"), F.col(count_name).alias("n")),
+                                            order).alias("__b"))
+    return best.select(key, F.col("__b.v").alias(value_name), F.col("__b.n").alias(count_name))
