@@ -276,10 +276,11 @@ def fold_costs_by_price_band(spark: SparkSession, data_dir: str) -> DataFrame:
     model's cost the bin shows what never warning and always warning would
     cost there.  ``gap`` is the model's cost minus the better fixed rule, so a
     negative gap marks a band where the threshold loses money.  The threshold
-    table has one row per (model, kind, fold) and is broadcast.
+    table has one row per (model, kind, fold) and is broadcast.  The scored
+    lines feed both the thresholds and the bins, so they are written once.
     """
     edges = price_bin_edges(spark, data_dir)
-    s = score_rows(spark, data_dir)
+    s = save_and_reload(score_rows(spark, data_dir), work_path(spark, "fold_costs_by_price_band"))
     best = best_thresholds(s).select(*GROUP, F.col("best_threshold").cast("decimal(10,2)").alias("t"))
     lines = s.join(F.broadcast(best), GROUP, "inner")
     y, v = F.col("y"), F.col("v")
