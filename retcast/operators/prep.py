@@ -15,7 +15,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retcast.operators import encoding, enrich
+from retcast.operators import encoding, enrich, splits
 
 SCALED = ["age", "account_age_order", "user_total_items", "user_total_expen", "deliver_time",
           "item_basket_size_same", "item_basket_size_diff", "item_basket_same_category",
@@ -74,3 +74,22 @@ class FeaturePrep:
         woe_cols = [c for c in WOE if f"woe_{c}" in self.features]
         woe = encoding.WoeEncoder(woe_cols, self.label).fit(train)
         return FeaturePrepModel(means, medians, totals, scaler, woe, list(self.features))
+
+    def transform_training(self, model: FeaturePrepModel, train: DataFrame, k: int = 5, seed: int = 29,
+                           key: str = "order_item_id", output: str = "features") -> DataFrame:
+        """The training rows with WOE columns fitted out of fold.
+
+        ``model`` is this prep fitted on ``train``.  Everything but WOE is
+        applied as usual; each training row's WOE comes from the other ``k``
+        stratified inner folds only (:func:`encoding.out_of_fold_woe`), so a
+        learner cannot read a row's label back from its own encoding.  Rows
+        that are scored later keep the WOE fitted on all of ``train``.
+        """
+        woe_cols = [c for c in WOE if f"woe_{c}" in self.features]
+        folds = splits.stratified_folds(train.select(key, self.label, *woe_cols), self.label, key, k, seed,
+                                        out="__inner_fold")
+        oof = encoding.out_of_fold_woe(folds, woe_cols, fold="__inner_fold", label=self.label) \
+            .select(key, *[f"woe_{c}" for c in woe_cols])
+        base = model.transform(train, assemble=False).drop(*[f"woe_{c}" for c in woe_cols])
+        out = base.join(oof, key, "inner").fillna(0.0, subset=[f"woe_{c}" for c in woe_cols])
+        return VectorAssembler(inputCols=model.features, outputCol=output).transform(out)

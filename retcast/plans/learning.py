@@ -116,12 +116,15 @@ def return_logit_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boosting_curve(spark: SparkSession, data_dir: str, folds: int = 5, rounds: int = 50,
-                   step: float = 0.1, depth: int = 4) -> DataFrame:
+                   step: float = 0.1, depth: int = 4, leak_free: bool = True) -> DataFrame:
     """Validation loss per boosting round over stratified folds, best round, early-stopped refit.
 
     Each fold's model is evaluated on its held-out fold at every round (one
     pass per fold via ``evaluateEachIteration``).  The refit uses the best
     round's count on the fit rows and is scored by AUC on the held-out lines.
+    With ``leak_free`` the training rows carry out-of-fold WOE, so the trees
+    cannot fit a row's own label through its customer or item encoding and
+    the curve shows genuine over-fitting rather than leakage.
     """
     fit_rows, eval_rows = _holdout(feature_lines(spark, data_dir))
     data = splits.stratified_folds(fit_rows, LABEL, "order_item_id", folds).persist(StorageLevel.MEMORY_AND_DISK)
@@ -129,8 +132,11 @@ def boosting_curve(spark: SparkSession, data_dir: str, folds: int = 5, rounds: i
     def fold_losses(f: int) -> list[float]:
         tr, te = data.where(F.col("fold") != f), data.where(F.col("fold") == f)
         prep = FeaturePrep().fit(tr)
-        model = fit_classifier("gbt", prep.transform(tr), len(MODEL_FEATURES),
+        train_rows = FeaturePrep().transform_training(prep, tr) if leak_free else prep.transform(tr)
+        train_rows = train_rows.select("features", LABEL).persist(StorageLevel.MEMORY_AND_DISK)
+        model = fit_classifier("gbt", train_rows, len(MODEL_FEATURES),
                                {"stepSize": step, "maxIter": rounds, "maxDepth": depth})
+        train_rows.unpersist()
         te_v = prep.transform(te).withColumn(LABEL, F.col(LABEL).cast("double"))
         return list(model.evaluateEachIteration(te_v))
 
@@ -142,7 +148,8 @@ def boosting_curve(spark: SparkSession, data_dir: str, folds: int = 5, rounds: i
         per_round.append((r + 1, float(statistics.fmean(vals)), float(statistics.stdev(vals)) if len(vals) > 1 else 0.0))
     best = min(per_round, key=lambda t: (t[1], t[0]))[0]
     prep = FeaturePrep().fit(fit_rows)
-    model = fit_classifier("gbt", prep.transform(fit_rows), len(MODEL_FEATURES),
+    refit_rows = FeaturePrep().transform_training(prep, fit_rows) if leak_free else prep.transform(fit_rows)
+    model = fit_classifier("gbt", refit_rows, len(MODEL_FEATURES),
                            {"stepSize": step, "maxIter": best, "maxDepth": depth})
     scored = predict(model, prep.transform(eval_rows)).select(F.col("p_return").alias("p"), F.col(LABEL).alias("y"))
     refit_auc = float(metrics.auc(scored).first()["auc"])

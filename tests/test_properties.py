@@ -200,3 +200,21 @@ def test_results_do_not_depend_on_partitioning(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert a == b
+
+
+def test_training_rows_get_out_of_fold_woe(spark):
+    from retcast.operators import encoding, splits
+    from retcast.operators.prep import WOE, FeaturePrep
+    from retcast.plans.learning import feature_lines
+
+    lines = feature_lines(spark, sf_dir("sf0.001"))
+    prep = FeaturePrep().fit(lines)
+    got = FeaturePrep().transform_training(prep, lines).select("order_item_id", *[f"woe_{c}" for c in WOE])
+    folds = splits.stratified_folds(lines.select("order_item_id", "return", *WOE), "return", "order_item_id",
+                                    5, 29, out="f")
+    want = encoding.out_of_fold_woe(folds, WOE, fold="f").select("order_item_id", *[f"woe_{c}" for c in WOE])
+    a = {r[0]: tuple(r[1:]) for r in got.collect()}
+    b = {r[0]: tuple(0.0 if x is None else x for x in r[1:]) for r in want.collect()}
+    assert a.keys() == b.keys() and len(a) == lines.count()
+    for key in a:
+        assert all(math.isclose(x, y, abs_tol=1e-12) for x, y in zip(a[key], b[key])), key
