@@ -105,14 +105,16 @@ def threshold_curve(df: DataFrame, by: Sequence[str] = (), p: str = "p", y: str
               .fillna(0, subset=["n", "pos"])
               .withColumn("fp_c", F.coalesce("fp_c", F.lit(0).cast(COST_DECIMAL)))
               .withColumn("fn_c", F.coalesce("fn_c", F.lit(0).cast(COST_DECIMAL))))
-    totals = hist.groupBy(*by).agg(F.sum("n").alias("N"), F.sum("pos").alias("P"),
-                                   F.sum("fp_c").alias("FPC"))
+    # Group totals are window sums over the same partitioning as the running
+    # sums, so they need no second aggregate and join.
     w = Window.partitionBy(*by).orderBy("__i").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy(*by)
     run = joined.select(
         *by, "__i",
         F.sum("n").over(w).alias("n_le"), F.sum("pos").over(w).alias("pos_le"),
-        F.sum("fp_c").over(w).alias("fp_le"), F.sum("fn_c").over(w).alias("fn_le"))
-    run = run.join(totals, by, "left")
+        F.sum("fp_c").over(w).alias("fp_le"), F.sum("fn_c").over(w).alias("fn_le"),
+        F.sum("n").over(whole).alias("N"), F.sum("pos").over(whole).alias("P"),
+        F.sum("fp_c").over(whole).alias("FPC"))
     # Rows with k <= i decide 0 at threshold i; the others decide 1.
     correct = (F.col("P") - F.col("pos_le")) + (F.col("n_le") - F.col("pos_le"))
     exact = -((F.col("FPC") - F.col("fp_le")) + F.col("fn_le"))
