@@ -135,10 +135,9 @@ def best_threshold(curve: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     by = list(by)
     if not by:
         return best_threshold(curve.withColumn("__all", F.lit(0)), ["__all"]).drop("__all")
-    w = Window.partitionBy(*by).orderBy(F.desc("cost_exact"), F.asc("threshold"))
-    return (curve.withColumn("__r", F.row_number().over(w)).where("__r = 1")
-            .select(*by, F.col("threshold").alias("best_threshold"),
-                    F.col("cost").alias("best_cost")))
+    order = F.struct((-F.col("cost_exact")).alias("c"), F.col("threshold").alias("t"))
+    best = curve.groupBy(*by).agg(F.min_by(F.struct("threshold", "cost"), order).alias("__b"))
+    return best.select(*by, F.col("__b.threshold").alias("best_threshold"), F.col("__b.cost").alias("best_cost"))
 
 
 def never_warn_cost(df: DataFrame, by: Sequence[str] = (), y: str = "y", v: str = "v",
