@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retcast.llm import chat_format, line_frequency, packing, quality_ranking, shards, simhash
+from retcast.llm import (chat_format, contamination, line_frequency, packing, quality_ranking, secret_scan, shards,
+                         simhash)
 from retcast.llm.inputs import read_table
 from retcast.llm.text_stats import form_counts
 
@@ -87,3 +88,15 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 2,048 tokens, token ids as checksums."""
     return packing.pack_documents(read_table(spark, data_dir, "documents")).select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark passages in all documents, with their place and number of edits."""
+    return contamination.benchmark_passages(read_table(spark, data_dir, "documents"),
+                                            read_table(spark, data_dir, "benchmark"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets found in all documents, one row each."""
+    scanned = secret_scan.scan_secrets(read_table(spark, data_dir, "documents"))
+    return scanned.select("doc_id", F.explode("secrets").alias("s")).select("doc_id", "s.value", "s.probability")
