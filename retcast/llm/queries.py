@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retcast.llm import (chat_format, contamination, line_frequency, packing, quality_ranking, secret_scan, shards,
+from retcast.llm import (chat_format, contamination, line_frequency, packing, page_text, quality_ranking, secret_scan, shards,
                          simhash)
 from retcast.llm.inputs import read_table
 from retcast.llm.text_stats import form_counts
@@ -100,3 +100,9 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets found in all documents, one row each."""
     scanned = secret_scan.scan_secrets(read_table(spark, data_dir, "documents"))
     return scanned.select("doc_id", F.explode("secrets").alias("s")).select("doc_id", "s.value", "s.probability")
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return page_text.extract_pages(read_table(spark, data_dir, "pages").select("page_id", "url", "html")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
