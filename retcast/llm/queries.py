@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retcast.llm import (chat_format, contamination, line_frequency, packing, page_text, quality_ranking, secret_scan, shards,
-                         simhash)
+from retcast.llm import (chat_format, contamination, line_frequency, packing, page_text, quality_ranking,
+                         secret_scan, shards, simhash, surrogates)
 from retcast.llm.inputs import read_table
 from retcast.llm.text_stats import form_counts
 
@@ -106,3 +106,11 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page."""
     return page_text.extract_pages(read_table(spark, data_dir, "pages").select("page_id", "url", "html")).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with personal data replaced by surrogates.
+
+    The key is fixed so that results can be compared; real runs pass their own.
+    """
+    return surrogates.replace_personal_data(read_table(spark, data_dir, "documents"), secret="comparison run")
