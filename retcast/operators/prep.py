@@ -63,6 +63,10 @@ class FeaturePrep:
         stats = train.agg(F.avg("age").alias("age"),
                           F.median(F.col("deliver_time").cast("double")).alias("deliver_time")).first()
         means = {"age": float(stats["age"]) if stats["age"] is not None else 0.0}
+        further = [c for c in self.features if c in train.columns and c not in MODEL_FEATURES]
+        if further:  # features beyond the model's own are filled with their training mean
+            row = train.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in further]).first()
+            means |= {c: float(row[c] or 0.0) for c in further}
         medians = {"deliver_time": float(stats["deliver_time"]) if stats["deliver_time"] is not None else 0.0}
         totals = enrich.fit_entity_totals(train, "user_id")
         filled = enrich.attach_entity_totals(train.drop("user_total_expen", "user_total_items"), totals, "user_id")

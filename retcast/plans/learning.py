@@ -9,12 +9,13 @@ through :class:`retcast.operators.prep.FeaturePrep`.
 from __future__ import annotations
 
 import hashlib
+import random
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-from retcast.operators import decisions as D, ensemble, metrics, selection, splits, tuning
+from retcast.operators import decisions as D, ensemble, logit, metrics, selection, splits, tuning
 from retcast.operators.encoding import information_value
 from retcast.operators.models import (PlattCalibrator, coefficient_table, feature_importance,
                                       fit_classifier, make_classifier, predict)
@@ -168,8 +169,7 @@ def _trials_frame(spark: SparkSession, learner: str, trials: list[dict], metric:
 
 
 def _split_prepared(spark: SparkSession, data_dir: str, share: float = 0.8):
-    fit_rows, _ = _holdout(feature_lines(spark, data_dir))
-    parts = splits.stratified_split(fit_rows, LABEL, "order_item_id", share)
+    parts = splits.stratified_split(feature_lines(spark, data_dir), LABEL, "order_item_id", share)
     tr, va = parts.where(F.col("part") == "train"), parts.where(F.col("part") == "holdout")
     prep = FeaturePrep().fit(tr)
     return prep.transform(tr), prep.transform(va)
@@ -250,73 +250,94 @@ def _selection_frame(spark: SparkSession, trace: list[dict]) -> DataFrame:
                                        "features array<string>")
 
 
+def _fold_rows(lines: DataFrame, features: list[str], k: int) -> DataFrame:
+    """``(fold, test, y, x)``: every line once per fold, encoded from that fold's training lines.
+
+    Training lines carry out-of-fold WOE and test lines the WOE of all
+    training lines, so no line's own label is in its features.
+    """
+    lines = tables.save_and_reload(splits.stratified_folds(lines, LABEL, "order_item_id", k),
+                                   work_path(lines.sparkSession, "selection_folds"))
+
+    def encoded(f: int) -> DataFrame:
+        train, test = lines.where(F.col("fold") != f).drop("fold"), lines.where(F.col("fold") == f).drop("fold")
+        prep = FeaturePrep().fit(train)
+        rows = [FeaturePrep().transform_training(prep, train).withColumn("test", F.lit(False)),
+                prep.transform(test).withColumn("test", F.lit(True))]
+        return rows[0].select("test", LABEL, *features).unionByName(rows[1].select("test", LABEL, *features)).select(
+            F.lit(f).alias("fold"), "test", F.col(LABEL).cast("double").alias("y"),
+            F.array(*[F.col(c).cast("double") for c in features]).alias("x"))
+
+    out = encoded(0)
+    for f in range(1, k):
+        out = out.unionByName(encoded(f))
+    return tables.save_and_reload(out, work_path(lines.sparkSession, "selection_rows"))
+
+
 def backward_selection_lr(spark: SparkSession, data_dir: str, features: list[str] | None = None,
-                          max_steps: int = 20) -> DataFrame:
+                          k: int = 3) -> DataFrame:
     """Backward elimination with logistic regression, AUC by stratified 3-fold CV.
 
-    A feature is dropped while the AUC does not fall; the last row's feature
-    list is the kept set.
+    A feature is dropped while the mean AUC does not fall; the last row's
+    feature list is the kept set.  All subsets of a step are fitted together.
     """
     features = features or MODEL_FEATURES
-    fit_rows, _ = _holdout(feature_lines(spark, data_dir))
-    data = splits.stratified_folds(fit_rows, LABEL, "order_item_id", 3)
-    prep = FeaturePrep().fit(fit_rows)
-    data = prep.transform(data, assemble=False).select("fold", LABEL, *features) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    kept, trace = selection.backward_select(features, _auc_scorer("lr", data, None, True),
-                                            max_loss=0.0, max_steps=max_steps)
-    data.unpersist()
+    rows = _fold_rows(feature_lines(spark, data_dir), features, k)
+
+    def score_all(subsets: list[list[str]]) -> list[float]:
+        scored = logit.cross_validated_scores(rows, [[features.index(c) for c in s] for s in subsets], k)
+        aucs = metrics.auc(scored, ["subset", "fold"]).groupBy("subset").agg(F.avg("auc").alias("auc")).collect()
+        by_subset = {r["subset"]: float(r["auc"]) for r in aucs if r["auc"] is not None}
+        return [by_subset.get(i, 0.0) for i in range(len(subsets))]
+
+    _, trace = selection.backward_select(features, score_all=score_all, max_loss=0.0)
     return _selection_frame(spark, trace)
 
 
 def floating_selection_rf(spark: SparkSession, data_dir: str, features: list[str] | None = None,
-                          trees: int = 30, max_steps: int = 20) -> DataFrame:
+                          trees: int = 30) -> DataFrame:
     """Floating backward selection with a random forest on a stratified 67/33 holdout.
 
     A drop may lose up to 0.001 AUC; a dropped feature comes back when it
     gains at least 0.01.
     """
     features = features or MODEL_FEATURES
-    fit_rows, _ = _holdout(feature_lines(spark, data_dir))
-    parts = splits.stratified_split(fit_rows, LABEL, "order_item_id", 0.67)
+    parts = splits.stratified_split(feature_lines(spark, data_dir), LABEL, "order_item_id", 0.67)
     prep = FeaturePrep().fit(parts.where(F.col("part") == "train"))
     data = prep.transform(parts, assemble=False).select("part", LABEL, *features) \
         .persist(StorageLevel.MEMORY_AND_DISK)
     kept, trace = selection.backward_select(features, _auc_scorer("rf", data, {"numTrees": trees}, False),
-                                            max_loss=0.001, floating=True, min_gain=0.01, max_steps=max_steps)
+                                            max_loss=0.001, floating=True, min_gain=0.01)
     data.unpersist()
     return _selection_frame(spark, trace)
 
 
 def select_features(spark: SparkSession, data_dir: str, keep: int = 17, min_iv: float = 0.04,
-                    trees: int = 30) -> DataFrame:
+                    spare: int = 3, trees: int = 30) -> DataFrame:
     """Filter candidates by Fisher score and information value, then floating selection.
 
-    Numeric candidates below the median Fisher score and categorical encodings
-    with information value at most ``min_iv`` are filtered out; floating
-    backward selection with a random forest then trims the rest to ``keep``.
+    Categorical encodings pass with an information value above ``min_iv``, and
+    the numeric candidates with the best Fisher scores fill the list up to
+    ``keep + spare``.  Floating backward selection with a random forest then
+    drops the least useful ones until ``keep`` remain.
     """
-    fit_rows, _ = _holdout(feature_lines(spark, data_dir))
-    prep = FeaturePrep().fit(fit_rows)
-    data = prep.transform(fit_rows, assemble=False)
+    parts = tables.save_and_reload(
+        splits.stratified_split(feature_lines(spark, data_dir), LABEL, "order_item_id", 0.67),
+        work_path(spark, "selection_parts"))
+    train = parts.where(F.col("part") == "train")
+    data = tables.save_and_reload(
+        FeaturePrep(features=CANDIDATES).fit(train).transform(parts, assemble=False).select("part", LABEL, *CANDIDATES),
+        work_path(spark, "selection_candidates"))
     numeric = [c for c in CANDIDATES if not c.startswith("woe_")]
-    fisher = selection.fisher_scores(data, numeric).collect()
-    iv = {r["feature"]: r["iv"] for r in information_value(
-        fit_rows, ["user_id", "item_id", "item_size", "brand_id", "basket_size"]).collect()}
-    scores = {r["feature"]: (r["fisher"] or 0.0) for r in fisher}
-    cut = sorted(scores.values())[len(scores) // 4] if scores else 0.0
-    passed = [c for c in numeric if scores.get(c, 0.0) >= cut] + \
-        [f"woe_{c}" for c, v in iv.items() if v is not None and v > min_iv]
-    parts = splits.stratified_split(fit_rows, LABEL, "order_item_id", 0.67)
-    prep2 = FeaturePrep().fit(parts.where(F.col("part") == "train"))
-    sel = prep2.transform(parts, assemble=False).select("part", LABEL, *passed) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    kept, trace = selection.backward_select(passed, _auc_scorer("rf", sel, {"numTrees": trees}, False),
-                                            max_loss=0.001, floating=True, min_gain=0.01,
-                                            min_features=keep, max_steps=len(passed))
-    sel.unpersist()
-    rows = [(c, float(scores[c]) if c in scores else None, float(iv[c[4:]]) if c[4:] in iv else None,
-             int(c in passed), int(c in kept)) for c in numeric + [f"woe_{c}" for c in iv]]
+    fisher = {r["feature"]: r["fisher"] or 0.0
+              for r in selection.fisher_scores(data.where(F.col("part") == "train"), numeric).collect()}
+    iv = {f"woe_{r['feature']}": r["iv"] or 0.0 for r in information_value(
+        train, ["user_id", "item_id", "item_size", "brand_id", "basket_size"]).collect()}
+    passed = [c for c, v in iv.items() if v > min_iv]
+    passed += sorted(numeric, key=lambda c: (-fisher[c], c))[:keep + spare - len(passed)]
+    kept, _ = selection.backward_select(passed, _auc_scorer("rf", data, {"numTrees": trees}, False),
+                                        max_loss=1.0, floating=True, min_gain=0.01, min_features=keep)
+    rows = [(c, fisher.get(c), iv.get(c), int(c in passed), int(c in kept)) for c in [*numeric, *iv]]
     return spark.createDataFrame(rows, "feature string, fisher double, iv double, passed_filter int, selected int")
 
 
@@ -345,54 +366,54 @@ def stratified_folds(spark: SparkSession, data_dir: str, k: int = 4, seed: int =
         .select("order_item_id", "fold")
 
 
-def _fit_calibrated(learner: str, train: DataFrame, n_draws: int, seed: int, space: dict | None):
-    """Tune on an 80/20 split, refit on 90% and calibrate on the other 10%.
+def _model_parts(train: DataFrame, score: DataFrame, seed: int, path: str) -> DataFrame:
+    """Feature vectors for all models: parts ``fit``, ``valid``, ``cal`` and ``score``.
 
-    Returns ``(score, params)`` where ``score(df)`` gives ``p_raw`` and ``p_cal``.
-    The split tables and the prepared training rows are persisted while they
-    are reused, and released afterwards.
+    Eight tenths of the training lines fit the encodings and the models, one
+    tenth chooses settings and one calibrates.  Written once, so that every
+    model and draw reads the same vectors.
     """
-    held: list[DataFrame] = []
+    tenths = tables.save_and_reload(
+        splits.stratified_folds(train, LABEL, "order_item_id", 10, seed, out="__tenth"), f"{path}/tenths")
+    fit_rows = tenths.where(F.col("__tenth") > 1).drop("__tenth")
+    prep = FeaturePrep().fit(fit_rows)
+    if LABEL not in score.columns:
+        score = score.withColumn(LABEL, F.lit(None).cast("int"))
+    rows = {"fit": FeaturePrep().transform_training(prep, fit_rows), "score": prep.transform(score),
+            "valid": prep.transform(tenths.where(F.col("__tenth") == 1)),
+            "cal": prep.transform(tenths.where(F.col("__tenth") == 0))}
+    parts = [df.select("order_item_id", F.col(LABEL).cast("double").alias(LABEL), "features").withColumn("part", F.lit(name))
+             for name, df in rows.items()]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return tables.save_and_reload(out, f"{path}/vectors")
 
-    def keep(df: DataFrame) -> DataFrame:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        held.append(df)
-        return df
 
-    params = {}
-    if learner != "lr" and n_draws > 0:
-        parts = keep(splits.stratified_split(train, LABEL, "order_item_id", 0.8, seed))
-        tr, va = parts.where(F.col("part") == "train"), parts.where(F.col("part") == "holdout")
-        prep = FeaturePrep().fit(tr)
-        trials = tuning.random_search(learner, prep.transform(tr), prep.transform(va), len(MODEL_FEATURES),
-                                      n_draws, seed, space if space is not None else tuning.SPACES[learner])
-        params = tuning.best_trial(trials)["params"]
-    parts = keep(splits.stratified_split(train, LABEL, "order_item_id", 0.9, seed + 1))
-    fit_part = parts.where(F.col("part") == "train")
-    cal_part = parts.where(F.col("part") == "holdout")
-    prep = FeaturePrep().fit(fit_part)
-    prep.woe.table = keep(prep.woe.table)
-    model = fit_classifier(learner, keep(prep.transform(fit_part)), len(MODEL_FEATURES), params)
-    cal_scores = predict(model, prep.transform(cal_part), "p_raw")
-    platt = PlattCalibrator().fit(cal_scores)
-
-    def score(df: DataFrame) -> DataFrame:
-        return platt.transform(predict(model, prep.transform(df), "p_raw"))
-
-    def release() -> None:
-        for df in held:
-            df.unpersist()
-    score.release = release
-    return score, params
-
-
-# Small search spaces for the cross-validation run; production ranges are in tuning.SPACES.
-CV_SPACES = {
-    "rf": {"numTrees": ("int", 30, 60), "featureSubsetStrategy": ("choice", ["3", "4", "5", "6"]),
-           "minInstancesPerNode": ("choice", [5, 10, 20, 30]), "maxDepth": ("int", 6, 10)},
-    "gbt": {"stepSize": ("choice", [0.1, 0.3]), "maxIter": ("choice", [20, 40]), "maxDepth": ("int", 3, 5)},
-    "mlp": {"hidden": ("int", 4, 8), "maxIter": ("choice", [100, 200])},
-}
+def _tuned_scores(learner: str, parts: DataFrame, n_draws: int, seed: int) -> tuple[DataFrame, dict]:
+    """``(order_item_id, p_raw, p_cal)`` of the ``score`` part, and the chosen settings.
+
+    ``n_draws`` settings from the learner's search space are fitted; the one
+    with the best AUC on the ``valid`` part is calibrated and used.
+    """
+    part = {name: parts.where(F.col("part") == name) for name in ("fit", "valid", "cal", "score")}
+    rng = random.Random(seed)
+    space = tuning.SPACES[learner]
+    draws = [tuning.draw(space, rng) for _ in range(n_draws)] if space and n_draws else [{}]
+
+    def trial(params: dict):
+        model = fit_classifier(learner, part["fit"], len(MODEL_FEATURES), params)
+        if len(draws) == 1:
+            return model, 0.0
+        scored = predict(model, part["valid"]).select(F.col("p_return").alias("p"), F.col(LABEL).cast("int").alias("y"))
+        return model, float(metrics.auc(scored).first()["auc"])
+
+    trials = tuning.run_parallel([lambda p=p: trial(p) for p in draws], 2)
+    best = max(range(len(draws)), key=lambda i: (trials[i][1], -i))
+    model = trials[best][0]
+    platt = PlattCalibrator().fit(predict(model, part["cal"], "p_raw"))
+    scored = platt.transform(predict(model, part["score"], "p_raw"))
+    return scored.select("order_item_id", F.col("p_raw").cast("double"), F.col("p_cal").cast("double")), draws[best]
 
 
 def _run_dir(spark: SparkSession, data_dir: str, name: str, **settings) -> str:
@@ -403,39 +424,38 @@ def _run_dir(spark: SparkSession, data_dir: str, name: str, **settings) -> str:
 
 
 def nested_cross_validation(spark: SparkSession, data_dir: str, out: str | None = None, k: int = 4,
-                            n_draws: int = 1, seed: int = 42, models: list[str] | None = None,
+                            n_draws: int = 2, seed: int = 42, models: list[str] | None = None,
                             parallelism: int = tuning.PARALLELISM) -> DataFrame:
     """Out-of-fold raw and calibrated predictions of four tuned models.
 
-    Each (fold, model) result is written as its own folder under ``out``;
-    a rerun skips every folder that is already complete, so a stopped run
-    resumes without refitting finished folds.  The (fold, model) fits are
-    independent and run ``parallelism`` at a time.  The per-fold best
-    thresholds and mean costs of each model are saved next to the predictions.
+    Each fold's lines are prepared once for all models.  Each (fold, model)
+    result is written as its own folder under ``out``, with the chosen
+    settings beside it; a rerun skips every folder that is complete, so a
+    stopped run resumes without refitting.  The folder is named by the lines'
+    content, so changed lines start a new run.  The per-fold best thresholds
+    and mean costs of each model are saved next to the predictions.
     """
+    source = feature_lines(spark, data_dir)
+    content = source.agg(F.count("*"), F.bit_xor(F.xxhash64(*source.columns))).first()
     out = out or _run_dir(spark, data_dir, "nested_cross_validation", k=k, n_draws=n_draws, seed=seed,
-                          spaces=sorted((m, sorted(v.items())) for m, v in CV_SPACES.items()))
+                          content=tuple(content))
     models = models or MODELS
-    lines = feature_lines(spark, data_dir, out=f"{out}/_input")
-    lines = tables.save_and_reload(splits.stratified_folds(lines, LABEL, "order_item_id", k, seed),
-                                   f"{out}/_folds")
-
-    def fit_fold(f: int, m: str, target: str) -> None:
-        train = lines.where(F.col("fold") != f).drop("fold")
-        test = lines.where(F.col("fold") == f)
-        score, _ = _fit_calibrated(CV_LEARNERS[m], train, n_draws, seed + f,
-                                   CV_SPACES.get(CV_LEARNERS[m], {}))
-        pred = score(test).select("order_item_id", F.col("p_raw").cast("double"), F.col("p_cal").cast("double"))
-        pred.write.mode("overwrite").parquet(target)
-        score.release()
-
-    tasks = []
+    lines = tables.save_and_reload(splits.stratified_folds(source, LABEL, "order_item_id", k, seed), f"{out}/_folds")
+
+    def fit_model(parts: DataFrame, f: int, m: str) -> None:
+        scores, params = _tuned_scores(CV_LEARNERS[m], parts, n_draws, seed + f)
+        settings = [(f, m, {name: str(v) for name, v in params.items()})]
+        spark.createDataFrame(settings, "fold int, model string, params map<string,string>").coalesce(1) \
+            .write.mode("overwrite").json(f"{out}/settings/{f}_{m}")
+        scores.write.mode("overwrite").parquet(f"{out}/predictions/fold={f}/model={m}")
+
     for f in range(k):
-        for m in models:
-            target = f"{out}/predictions/fold={f}/model={m}"
-            if not path_exists(spark, f"{target}/_SUCCESS"):
-                tasks.append(lambda f=f, m=m, target=target: fit_fold(f, m, target))
-    tuning.run_parallel(tasks, parallelism)
+        todo = [m for m in models if not path_exists(spark, f"{out}/predictions/fold={f}/model={m}/_SUCCESS")]
+        if todo:
+            parts = _model_parts(lines.where(F.col("fold") != f).drop("fold"), lines.where(F.col("fold") == f).drop("fold"),
+                                 seed + f, work_path(spark, f"fold_{f}")).persist(StorageLevel.MEMORY_AND_DISK)
+            tuning.run_parallel([lambda m=m: fit_model(parts, f, m) for m in todo], parallelism)
+            parts.unpersist()
     preds = spark.read.parquet(f"{out}/predictions")
     result = preds.select("order_item_id", "model", F.col("fold").cast("int"), "p_raw", "p_cal")
     _save_thresholds(spark, result, lines, out)
@@ -465,15 +485,16 @@ def final_scoring(spark: SparkSession, data_dir: str, out: str | None = None, n_
     pend = feature_lines(spark, data_dir, pending=True)
     scored = pend.select("order_item_id", "item_price")
 
+    parts = _model_parts(train, pend, seed, work_path(spark, "final_parts")).persist(StorageLevel.MEMORY_AND_DISK)
+
     def fit_and_score(m: str) -> DataFrame:
-        score, _ = _fit_calibrated(CV_LEARNERS[m], train, n_draws, seed, CV_SPACES.get(CV_LEARNERS[m], {}))
-        s = tables.save_and_reload(score(pend).select("order_item_id", F.col("p_cal").alias(f"{m}_cal")),
-                                   work_path(spark, f"final_scoring_{m}"))
-        score.release()
-        return s
+        scores, _ = _tuned_scores(CV_LEARNERS[m], parts, n_draws, seed)
+        return tables.save_and_reload(scores.select("order_item_id", F.col("p_cal").alias(f"{m}_cal")),
+                                      work_path(spark, f"final_scoring_{m}"))
 
     for s in tuning.run_parallel([lambda m=m: fit_and_score(m) for m in MODELS], parallelism):
         scored = scored.join(s, "order_item_id", "left")
+    parts.unpersist()
     dec = {m: (F.col(f"{m}_cal").cast(ensemble.SCORE_DECIMAL) > F.lit(thr[m][0])).cast("int") for m in MODELS}
     priority = sorted(MODELS, key=lambda m: (-thr[m][1], MODELS.index(m)))
     _, _, vote = ensemble.majority_vote(list(dec.values()), [dec[m] for m in priority])
