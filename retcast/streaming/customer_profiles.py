@@ -26,6 +26,19 @@ from retcast.sources.tables import raw_line_schema
 PRICE = "decimal(18,2)"
 
 
+def line_stream(spark: SparkSession, source: str, labelled: bool, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raw order lines as a stream of the files that land in ``source``."""
+    reader = spark.readStream.schema(raw_line_schema(labelled))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if not is_directory(spark, source):
+        # A single exported file: watch its folder for that file name.
+        folder, name = source.rstrip("/").rsplit("/", 1)
+        reader = reader.option("pathGlobFilter", name)
+        source = folder
+    return reader.parquet(source)
+
+
 def profile_stream(lines: DataFrame) -> DataFrame:
     """Streaming aggregate: per customer, spend and line count over distinct lines."""
     distinct = lines.select("order_item_id", "user_id", "item_price").dropDuplicates(["order_item_id"])
@@ -41,15 +54,7 @@ def start_profiles(spark: SparkSession, source: str, out: str, max_files_per_tri
     Progress is kept in ``out/_checkpoint``; customer rows changed by batch
     ``b`` are written to ``out/changes/batch_id=b``.
     """
-    reader = spark.readStream.schema(raw_line_schema(True))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if not is_directory(spark, source):
-        # A single exported file: watch its folder for that file name.
-        folder, name = source.rstrip("/").rsplit("/", 1)
-        reader = reader.option("pathGlobFilter", name)
-        source = folder
-    stream = profile_stream(reader.parquet(source))
+    stream = profile_stream(line_stream(spark, source, True, max_files_per_trigger))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         (batch.select("user_id", "spend", "user_total_items")
