@@ -1,11 +1,12 @@
 """Basket, customer and item features of order lines.
 
 A basket is all lines of one customer on one order day.  Every feature here
-is a group aggregate attached back to its lines.  Groups are aggregated first
-and joined back, rather than computed with an unordered window: partial
-aggregation shrinks a hot group (the bestseller item, a heavy customer) before
-the shuffle, and adaptive execution splits skewed join partitions, so no single
-task ever holds a whole hot group.
+is a group aggregate attached back to its lines.  Groups of items and customers
+are aggregated first and joined back, rather than computed with an unordered
+window: partial aggregation shrinks a hot group (the bestseller item, a heavy
+customer) before the shuffle, and adaptive execution splits skewed join
+partitions, so no single task ever holds a whole hot group.  Groups within a
+basket are small and are counted by windows after a single shuffle.
 """
 
 from __future__ import annotations
@@ -85,23 +86,6 @@ def basket_totals(df: DataFrame, price: str = "item_price") -> DataFrame:
     return out.withColumn("basket_big", (F.col("basket_size") > 1).cast("int"))
 
 
-def match_counts(df: DataFrame, matches: Mapping[str, Sequence[str]]) -> list[tuple[DataFrame, list[str]]]:
-    """One ``(aggregate, keys)`` pair per basket match, each computed from ``df``."""
-    return [(df.groupBy(*BASKET, *cols).agg(F.count("*").cast("long").alias(name)), [*BASKET, *cols])
-            for name, cols in matches.items()]
-
-
-def variety_counts(df: DataFrame, variety: Mapping[str, Sequence[str]],
-                   of: str = "item_size") -> list[tuple[DataFrame, list[str]]]:
-    """One ``(aggregate, keys)`` pair per variety count, each computed from ``df``."""
-    out = []
-    for name, cols in variety.items():
-        keys = [*BASKET, *cols]
-        pairs = df.select(*keys, of).distinct()
-        out.append((pairs.groupBy(*keys).agg(F.count("*").cast("long").alias(name)), keys))
-    return out
-
-
 def attach_all(df: DataFrame, aggregates: Sequence[tuple[DataFrame, Sequence[str]]]) -> DataFrame:
     """Join several group aggregates of ``df`` back onto it, one after another.
 
@@ -114,14 +98,26 @@ def attach_all(df: DataFrame, aggregates: Sequence[tuple[DataFrame, Sequence[str
     return out
 
 
+def by_basket(df: DataFrame) -> DataFrame:
+    """``df`` with every basket in one partition, so that windows within baskets need no further shuffle."""
+    return df.repartition(*BASKET)
+
+
 def basket_matches(df: DataFrame, matches: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Lines in the same basket sharing the given columns, the line included."""
-    return attach_all(df, match_counts(df, matches))
+    """Lines in the same basket sharing the given columns, the line included.
+
+    All counts come from one shuffle: a basket is what one customer orders on
+    one day, so its lines fit a task, however popular an item is.
+    """
+    return by_basket(df).withColumns({
+        name: F.count("*").over(Window.partitionBy(*BASKET, *cols)) for name, cols in matches.items()})
 
 
 def basket_variety(df: DataFrame, variety: Mapping[str, Sequence[str]], of: str = "item_size") -> DataFrame:
-    """Distinct values of ``of`` among basket lines sharing the given columns."""
-    return attach_all(df, variety_counts(df, variety, of))
+    """Distinct values of ``of`` among basket lines sharing the given columns; null counts as a value."""
+    return by_basket(df).withColumns({
+        name: F.size(F.collect_set(F.struct(of)).over(Window.partitionBy(*BASKET, *cols))).cast("long")
+        for name, cols in variety.items()})
 
 
 def customer_totals(df: DataFrame, price: str = "item_price") -> DataFrame:

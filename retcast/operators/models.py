@@ -9,9 +9,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Model
+from pyspark.ml import Model, Pipeline
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LogisticRegression,
                                        MultilayerPerceptronClassifier, RandomForestClassifier)
+from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,8 @@ DEFAULTS = {
     "tree": {"minInstancesPerNode": 10, "maxDepth": 8, "minInfoGain": 0.0},
 }
 LEARNERS = ["lr", "rf", "gbt", "mlp", "tree"]
+# Learners start several small jobs per round, so a task gets at least this many training rows.
+ROWS_PER_TASK = 10_000
 
 
 def make_classifier(kind: str, n_features: int, params: dict | None = None, label: str = LABEL,
@@ -52,8 +55,11 @@ def make_classifier(kind: str, n_features: int, params: dict | None = None, labe
                              minInfoGain=float(p.get("minInfoGain", 0.0)),
                              subsamplingRate=float(p.get("subsamplingRate", 1.0)), seed=seed, **common)
     if kind == "mlp":
-        return MultilayerPerceptronClassifier(layers=[n_features, int(p["hidden"]), 2], maxIter=int(p["maxIter"]),
-                                              seed=seed, **common)
+        # A network needs all inputs on one scale; the scale comes from the training rows.
+        scaler = StandardScaler(withMean=True, inputCol=features, outputCol="scaled")
+        network = MultilayerPerceptronClassifier(layers=[n_features, int(p["hidden"]), 2], maxIter=int(p["maxIter"]),
+                                                 seed=seed, featuresCol="scaled", labelCol=label)
+        return Pipeline(stages=[scaler, network])
     if kind == "tree":
         return DecisionTreeClassifier(minInstancesPerNode=int(p["minInstancesPerNode"]), maxDepth=int(p["maxDepth"]),
                                       minInfoGain=float(p["minInfoGain"]), seed=seed, **common)
@@ -62,7 +68,9 @@ def make_classifier(kind: str, n_features: int, params: dict | None = None, labe
 
 def fit_classifier(kind: str, train: DataFrame, n_features: int, params: dict | None = None,
                    label: str = LABEL) -> Model:
-    train = train.withColumn(label, F.col(label).cast("double"))
+    """Fit one learner; ``train`` should be a written or persisted table, since it is read many times."""
+    tasks = 1 + train.count() // ROWS_PER_TASK
+    train = train.withColumn(label, F.col(label).cast("double")).coalesce(tasks)
     return make_classifier(kind, n_features, params, label).fit(train)
 
 
@@ -70,7 +78,7 @@ def predict(model: Model, df: DataFrame, out: str = "p_return") -> DataFrame:
     """Probability of the positive class as a plain double column."""
     pred = model.transform(df)
     return pred.withColumn(out, vector_to_array(F.col("probability"))[1]) \
-        .drop("rawPrediction", "probability", "prediction")
+        .drop("rawPrediction", "probability", "prediction", "scaled")
 
 
 @dataclass

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retcast.operators import baskets, decisions, encoding, enrich
-from retcast.plans.common import clean_labelled, clean_pending, labelled_lines, pending_lines
+from retcast.plans.common import clean_labelled, labelled_lines, pending_lines
 from retcast.session import work_path
 from retcast.sources import tables
 
@@ -168,7 +168,8 @@ def target_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("order_item_id", "brand_rate", "brand_lines", "item_rate", "item_lines")
 
 
-def line_features(lines: DataFrame, lookups: dict[str, DataFrame], stage: str | None = None) -> DataFrame:
+def line_features(lines: DataFrame, lookups: dict[str, DataFrame], stage: str | None = None,
+                  learn_from: DataFrame | None = None) -> DataFrame:
     """Every per-line feature that needs no label: the feature table without encodings.
 
     ``lines`` are cleaned lines (upper-cased sizes).  Lookups: ``color_map``,
@@ -176,8 +177,15 @@ def line_features(lines: DataFrame, lookups: dict[str, DataFrame], stage: str |
     written to ``stage`` (under the checkpoint folder by default) and every
     group aggregate is computed from that one table and joined back, so the
     plan grows linearly with the number of features.
+
+    What items are (category, list price, price tiers) is learned from the
+    cleaned lines ``learn_from``, by default ``lines`` themselves.  An item
+    without a line there has category ``unknown`` and its own price as list price.
     """
-    base = with_categories(lines, lookups["size_lists"])
+    known = lines if learn_from is None else learn_from
+    categories = enrich.item_categories(known, lookups["size_lists"])
+    known = enrich.attach_profile(known.select("item_id", "item_price"), categories, "item_id")
+    base = enrich.attach_profile(lines, categories, "item_id").fillna(enrich.UNKNOWN, subset=["category"])
     base = enrich.map_categories(base, "item_color", lookups["color_map"], "item_color", "color_group")
     base = enrich.enrich(base, lookups["state_income"], "user_state")
     base = enrich.band_lookup(base, "age", lookups["age_bands"])
@@ -185,22 +193,22 @@ def line_features(lines: DataFrame, lookups: dict[str, DataFrame], stage: str |
     base = base.withColumns({"income_ind": ind, "price_inc_ratio": ratio})
     base = tables.save_and_reload(base, stage or work_path(lines.sparkSession, "line_features_base"))
     aggs = [
-        (base.groupBy("item_id").agg(F.max("item_price").alias("list_price")), ["item_id"]),
-        (base.groupBy("category").agg(F.percentile("item_price", 0.25).alias("__q1"),
+        (known.groupBy("item_id").agg(F.max("item_price").alias("list_price")), ["item_id"]),
+        (known.groupBy("category").agg(F.percentile("item_price", 0.25).alias("__q1"),
                                       F.percentile("item_price", 0.75).alias("__q3")), ["category"]),
-        (base.groupBy(*baskets.BASKET).agg(F.sum("item_price").alias("basket_value"),
-                                           F.count("*").cast("long").alias("basket_size")), baskets.BASKET),
-        *baskets.match_counts(base, MATCHES),
-        *baskets.variety_counts(base, VARIETY),
         (base.groupBy("user_id").agg(F.sum("item_price").alias("user_total_expen"),
                                      F.count("*").cast("long").alias("user_total_items")), ["user_id"]),
     ]
     days = base.select(*baskets.BASKET).distinct()
     w = Window.partitionBy("user_id").orderBy("order_date")
     aggs.append((days.withColumn("purchase_number", F.dense_rank().over(w).cast("long")), baskets.BASKET))
-    out = baskets.attach_all(base, aggs)
-    lp, price = F.col("list_price"), F.col("item_price")
+    whole = Window.partitionBy(*baskets.BASKET)
+    lines = baskets.basket_variety(baskets.basket_matches(base, MATCHES), VARIETY).withColumns(
+        {"basket_value": F.sum("item_price").over(whole), "basket_size": F.count("*").over(whole)})
+    out = baskets.attach_all(lines, aggs)
+    lp, price = F.coalesce("list_price", "item_price"), F.col("item_price")
     return out.withColumns({
+        "list_price": lp,
         "discount_abs": lp - price,
         "discount_pc": F.when(lp == 0, F.lit(0.0)).otherwise((lp - price) / lp),
         "is_discount": ((lp - price) > 0).cast("int"),
@@ -219,8 +227,3 @@ def line_features(lines: DataFrame, lookups: dict[str, DataFrame], stage: str |
 def read_lookups(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {n: tables.read_lookup(spark, data_dir, n)
             for n in ("color_map", "state_income", "age_bands", "size_lists")}
-
-
-def pending_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label-free features of the pending lines, computed within that table."""
-    return line_features(clean_pending(spark, data_dir), read_lookups(spark, data_dir))

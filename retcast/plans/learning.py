@@ -11,7 +11,8 @@ from __future__ import annotations
 import hashlib
 import random
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import Model
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
@@ -30,21 +31,25 @@ LABEL = "return"
 HOLDOUT_MOD = 5
 # Model names in the saved predictions and the learners behind them.
 CV_LEARNERS = {"lr": "lr", "rf": "rf", "nn": "mlp", "xgb": "gbt"}
-# Candidate features for selection: everything numeric the feature table offers.
+# Everything numeric the feature table offers: inputs of the boosted trees and candidates for selection.
 CANDIDATES = MODEL_FEATURES + ["basket_value", "list_price", "discount_abs", "is_discount", "order_same_item",
                                "color_size_same", "color_brand_same", "brand_size_same", "category_basket_size_diff",
                                "purchase_number", "first_order", "income_bl", "west", "income_age", "income_ind",
                                "price_inc_ratio", "age_na", "order_month_no", "order_weekday_no"]
 
 
-def feature_lines(spark: SparkSession, data_dir: str, pending: bool = False, out: str | None = None) -> DataFrame:
+def feature_lines(spark: SparkSession, data_dir: str, pending: bool = False, out: str | None = None,
+                  learn_from: Column | None = None) -> DataFrame:
     """Cleaned lines with all label-free features, written once and read back.
 
     Writing the table cuts the long lineage of joins before models iterate
-    over it many times.
+    over it many times.  List prices and item categories come from labelled
+    lines, for pending lines too; ``learn_from`` narrows them to some of these.
     """
-    lines = clean_pending(spark, data_dir) if pending else clean_labelled(spark, data_dir)
-    feats = line_features(lines, read_lookups(spark, data_dir))
+    known = clean_labelled(spark, data_dir)
+    lines = clean_pending(spark, data_dir) if pending else known
+    feats = line_features(lines, read_lookups(spark, data_dir),
+                          learn_from=known if learn_from is None else known.where(learn_from))
     out = out or work_path(spark, "feature_lines_pending" if pending else "feature_lines")
     return tables.save_and_reload(feats, out)
 
@@ -61,19 +66,30 @@ def build_feature_table(spark: SparkSession, data_dir: str, out: str | None = No
     return tables.save_and_reload(table, out or work_path(spark, "build_feature_table"))
 
 
-def _holdout(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _holdout(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Lines to fit on and lines to score; item facts come from the former only."""
     is_eval = (F.col("order_item_id") % HOLDOUT_MOD) == 0
+    lines = feature_lines(spark, data_dir, learn_from=~is_eval)
     return lines.where(~is_eval), lines.where(is_eval)
 
 
-def _fit_and_score(spark: SparkSession, data_dir: str, kind: str, params: dict | None = None) -> DataFrame:
-    fit_rows, eval_rows = _holdout(feature_lines(spark, data_dir))
-    prep = FeaturePrep().fit(fit_rows)
-    train = prep.transform(fit_rows).select("order_item_id", "features", LABEL) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    model = fit_classifier(kind, train, len(MODEL_FEATURES), params)
-    train.unpersist()
-    return predict(model, prep.transform(eval_rows)).select("order_item_id", "p_return")
+def _fit_holdout(spark: SparkSession, data_dir: str, kind: str, features: list[str]) -> tuple[Model, DataFrame]:
+    """A learner fitted on the fit lines, and the vectors of the lines to score.
+
+    The fit lines carry out-of-fold WOE, so that a learner cannot read a
+    line's own label from its encodings.
+    """
+    fit_rows, eval_rows = _holdout(spark, data_dir)
+    prep = FeaturePrep(features=features).fit(fit_rows)
+    train = tables.save_and_reload(
+        FeaturePrep(features=features).transform_training(prep, fit_rows).select("order_item_id", "features", LABEL),
+        work_path(spark, "holdout_training"))
+    return fit_classifier(kind, train, len(features)), prep.transform(eval_rows)
+
+
+def _fit_and_score(spark: SparkSession, data_dir: str, kind: str, features: list[str] = MODEL_FEATURES) -> DataFrame:
+    model, rows = _fit_holdout(spark, data_dir, kind, features)
+    return predict(model, rows).select("order_item_id", "p_return")
 
 
 def random_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +99,7 @@ def random_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosted_trees_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gradient-boosted trees (rate 0.1, 50 rounds, depth 4) on held-out lines."""
-    return _fit_and_score(spark, data_dir, "gbt")
+    return _fit_and_score(spark, data_dir, "gbt", CANDIDATES)
 
 
 def neural_net_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,10 +114,8 @@ def decision_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance_table(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` most important features of the boosted-tree model."""
-    fit_rows, _ = _holdout(feature_lines(spark, data_dir))
-    prep = FeaturePrep().fit(fit_rows)
-    model = fit_classifier("gbt", prep.transform(fit_rows), len(MODEL_FEATURES))
-    rows = feature_importance(model, MODEL_FEATURES, k)
+    model, _ = _fit_holdout(spark, data_dir, "gbt", CANDIDATES)
+    rows = feature_importance(model, CANDIDATES, k)
     return spark.createDataFrame(rows, "rank int, feature string, importance double")
 
 
@@ -127,7 +141,7 @@ def boosting_curve(spark: SparkSession, data_dir: str, folds: int = 5, rounds: i
     cannot fit a row's own label through its customer or item encoding and
     the curve shows genuine over-fitting rather than leakage.
     """
-    fit_rows, eval_rows = _holdout(feature_lines(spark, data_dir))
+    fit_rows, eval_rows = _holdout(spark, data_dir)
     data = splits.stratified_folds(fit_rows, LABEL, "order_item_id", folds).persist(StorageLevel.MEMORY_AND_DISK)
 
     def fold_losses(f: int) -> list[float]:
