@@ -298,8 +298,10 @@ def backward_selection_lr(spark: SparkSession, data_dir: str, features: list[str
     features = features or MODEL_FEATURES
     rows = _fold_rows(feature_lines(spark, data_dir), features, k)
 
+    known: logit.Fitted = {}
+
     def score_all(subsets: list[list[str]]) -> list[float]:
-        scored = logit.cross_validated_scores(rows, [[features.index(c) for c in s] for s in subsets], k)
+        scored = logit.cross_validated_scores(rows, [[features.index(c) for c in s] for s in subsets], k, known)
         aucs = metrics.auc(scored, ["subset", "fold"]).groupBy("subset").agg(F.avg("auc").alias("auc")).collect()
         by_subset = {r["subset"]: float(r["auc"]) for r in aucs if r["auc"] is not None}
         return [by_subset.get(i, 0.0) for i in range(len(subsets))]
