@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from retcast.llm.inputs import broadcast_if_small, stage, words_of
 
-# A line is boilerplate if more than MIN_DOCUMENTS distinct texts of its host, and
-# more than HOST_SHARE of the host's documents, have it.
-MIN_DOCUMENTS = 20
+# A line is boilerplate if more than HOST_SHARE of its host's documents have it.
+# MIN_DOCUMENTS only excludes chance: more distinct texts than that must have it.
+MIN_DOCUMENTS = 2
 HOST_SHARE = 0.01
 # A document is rejected if less than this share of its words is left.
 MIN_LEFT = 0.3
