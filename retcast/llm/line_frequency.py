@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from retcast.llm.inputs import broadcast_if_small, stage, words_of
 
-# A line is boilerplate if more than HOST_SHARE of its host's documents have it.
+# A line is boilerplate if more than HOST_SHARE of its host's distinct texts have it.
 # MIN_DOCUMENTS only excludes chance: more distinct texts than that must have it.
 MIN_DOCUMENTS = 2
 HOST_SHARE = 0.01
@@ -40,13 +40,14 @@ def frequent_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", hos
                    min_documents: int = MIN_DOCUMENTS, host_share: float = HOST_SHARE) -> DataFrame:
     """Boilerplate lines as ``(host, line, n_documents)``, host and line hashed.
 
-    Exact copies of a text count as one document.  Documents without a host
-    form one host of their own.
+    Exact copies of a text count as one document, for the line and for its
+    host.  Documents without a host form one host of their own.
     """
     counted = (_lines(docs, key, text, host).groupBy("host", "line")
                .agg(F.count_distinct("text_hash").alias("n_documents"))
                .where(F.col("n_documents") > min_documents))
-    hosts = docs.groupBy(F.xxhash64(host).alias("host")).agg(F.count("*").alias("host_documents"))
+    texts = docs.select(F.xxhash64(host).alias("host"), F.xxhash64(text).alias("text_hash")).distinct()
+    hosts = texts.groupBy("host").agg(F.count("*").alias("host_documents"))
     return (counted.join(hosts, "host")
             .where(F.col("n_documents") > host_share * F.col("host_documents"))
             .select("host", "line", "n_documents"))
