@@ -130,7 +130,7 @@ def return_logit_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return coefficient_table(lines, ["item_price", "basket_size", "is_discount"])
 
 
-def boosting_curve(spark: SparkSession, data_dir: str, folds: int = 5, rounds: int = 50,
+def boosting_curve(spark: SparkSession, data_dir: str, folds: int = 5, rounds: int = 100,
                    step: float = 0.1, depth: int = 4, leak_free: bool = True) -> DataFrame:
     """Validation loss per boosting round over stratified folds, best round, early-stopped refit.
 
@@ -193,19 +193,20 @@ def random_search_tuning(spark: SparkSession, data_dir: str, learner: str = "rf"
                          seed: int = 123, space: dict | None = None) -> DataFrame:
     """Random hyperparameter draws scored by AUC on a stratified 80/20 holdout.
 
-    The default space keeps forests small (20-60 trees) so the twenty draws
-    stay cheap; pass ``space`` to search the production ranges.
+    Settings come from the learner's ranges in ``tuning.SPACES`` unless
+    ``space`` is given.
     """
-    space = space or {"numTrees": ("int", 20, 60), "featureSubsetStrategy": ("choice", ["3", "4", "5", "6"]),
-                      "minInstancesPerNode": ("choice", [5, 10, 15, 20, 25, 30]), "maxDepth": ("int", 4, 10)}
     tr, va = _split_prepared(spark, data_dir)
     trials = tuning.random_search(learner, tr, va, len(MODEL_FEATURES), n_draws, seed, space)
     return _trials_frame(spark, learner, trials, "auc")
 
 
 def grid_search_tuning(spark: SparkSession, data_dir: str, space: dict | None = None) -> DataFrame:
-    """Every setting of a boosted-tree grid scored by holdout accuracy."""
-    space = space or {"stepSize": [0.1, 0.3], "maxIter": [20, 50], "maxDepth": [3, 5]}
+    """Every setting of a boosted-tree grid scored by holdout accuracy.
+
+    The default grid is ``tuning.BOOSTING_GRID`` with 360 settings.
+    """
+    space = space or tuning.BOOSTING_GRID
     tr, va = _split_prepared(spark, data_dir)
     trials = tuning.search("gbt", tr, va, len(MODEL_FEATURES), tuning.grid(space), metric="accuracy")
     return _trials_frame(spark, "gbt", trials, "accuracy")
@@ -221,8 +222,7 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def fit_one(set_name: str, cols: list[str], learner: str) -> DataFrame:
         a = VectorAssembler(inputCols=cols, outputCol="fs")
-        params = {"numTrees": 50} if learner == "rf" else None
-        clf = make_classifier(learner, len(cols), params, features="fs")
+        clf = make_classifier(learner, len(cols), features="fs")
         model = clf.fit(a.transform(tr.drop("fs")).withColumn(LABEL, F.col(LABEL).cast("double")))
         return predict(model, a.transform(va.drop("fs"))) \
             .select(F.col("p_return").alias("p"), F.col(LABEL).alias("y")) \
@@ -311,7 +311,7 @@ def backward_selection_lr(spark: SparkSession, data_dir: str, features: list[str
 
 
 def floating_selection_rf(spark: SparkSession, data_dir: str, features: list[str] | None = None,
-                          trees: int = 30) -> DataFrame:
+                          trees: int = 500) -> DataFrame:
     """Floating backward selection with a random forest on a stratified 67/33 holdout.
 
     A drop may lose up to 0.001 AUC; a dropped feature comes back when it
@@ -329,7 +329,7 @@ def floating_selection_rf(spark: SparkSession, data_dir: str, features: list[str
 
 
 def select_features(spark: SparkSession, data_dir: str, keep: int = 17, min_iv: float = 0.04,
-                    spare: int = 3, trees: int = 30) -> DataFrame:
+                    spare: int = 3, trees: int = 500) -> DataFrame:
     """Filter candidates by Fisher score and information value, then floating selection.
 
     Categorical encodings pass with an information value above ``min_iv``, and
@@ -424,9 +424,13 @@ def _tuned_scores(learner: str, parts: DataFrame, n_draws: int, seed: int) -> tu
         scored = predict(model, part["valid"]).select(F.col("p_return").alias("p"), F.col(LABEL).cast("int").alias("y"))
         return model, float(metrics.auc(scored).first()["auc"])
 
-    trials = tuning.run_parallel([lambda p=p: trial(p) for p in draws], 2)
-    best = max(range(len(draws)), key=lambda i: (trials[i][1], -i))
-    model = trials[best][0]
+    # Two fits run at a time, and only the best model so far stays in memory.
+    best, model, score = 0, None, -1.0
+    for first in range(0, len(draws), 2):
+        trials = tuning.run_parallel([lambda p=p: trial(p) for p in draws[first:first + 2]], 2)
+        for i, (fitted, auc) in enumerate(trials, first):
+            if auc > score:
+                best, model, score = i, fitted, auc
     platt = PlattCalibrator().fit(predict(model, part["cal"], "p_raw"))
     scored = platt.transform(predict(model, part["score"], "p_raw"))
     return scored.select("order_item_id", F.col("p_raw").cast("double"), F.col("p_cal").cast("double")), draws[best]
@@ -440,7 +444,7 @@ def _run_dir(spark: SparkSession, data_dir: str, name: str, **settings) -> str:
 
 
 def nested_cross_validation(spark: SparkSession, data_dir: str, out: str | None = None, k: int = 4,
-                            n_draws: int = 2, seed: int = 42, models: list[str] | None = None,
+                            n_draws: int = 20, seed: int = 42, models: list[str] | None = None,
                             parallelism: int = tuning.PARALLELISM) -> DataFrame:
     """Out-of-fold raw and calibrated predictions of four tuned models.
 
