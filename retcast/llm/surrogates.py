@@ -41,6 +41,10 @@ TITLED = re.compile(rf"\b({'|'.join(TITLES)})\b\.?[ \t]+({NAME}(?:[ \t]+{NAME})?
 SYLLABLES = {"latin": ("bdfgklmnprstvz", "aeiou", {"m": "n", "f": "a", "": "l"}),
              "cyrillic": ("бвгдзклмнпрст", "аеиоу", {"m": "н", "f": "на", "": "к"})}
 
+# Country codes, kept if at least MIN_REPLACED digits follow: fewer would not give enough surrogates.
+COUNTRY = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})")
+MIN_REPLACED = 6
+
 Entity = tuple[int, int, str, str]
 
 
@@ -53,7 +57,7 @@ def entities(text: str) -> list[Entity]:
     found = []
     if re.search(r"[\d@]", text):
         for m in FOUND.finditer(text):
-            value = m.group().lower() if m.lastgroup in ("email", "address") else re.sub(r"\D", "", m.group())
+            value = m.group().lower() if m.lastgroup in ("email", "address") else re.sub(r"(?!^\+)\D", "", m.group())
             found.append((m.start(), m.end(), m.lastgroup, value))
     genders: dict[str, str] = {}
     for m in TITLED.finditer(text):
@@ -84,8 +88,9 @@ def _luhn(digits: str) -> int:
 def surrogate(key: bytes, kind: str, original: str, attempt: int = 0) -> str:
     """Replacement for a canonical original: lower-case letters or plain digits.
 
-    Further attempts give names one more syllable, so attempts never run out.
-    Account numbers keep the validity of their check digit.
+    International phone numbers begin with a plus sign and keep their country
+    code.  Further attempts give names one more syllable, so attempts never run
+    out.  Account numbers keep the validity of their check digit.
     """
     numbers = _numbers(key, kind.split(":")[0], original, attempt)
     if kind.startswith("name"):
@@ -98,22 +103,24 @@ def surrogate(key: bytes, kind: str, original: str, attempt: int = 0) -> str:
         return f"{name}{''.join(str(next(numbers) % 10) for _ in range(6))}@example.org"
     if kind == "address":
         return ".".join(str(1 + next(numbers) % 254) for _ in range(4))
-    digits = "".join(str(next(numbers) % 10) for _ in original)
+    country = COUNTRY.match(original)
+    kept = "+" if original.startswith("+") else ""
+    if country and len(original) - country.end() >= MIN_REPLACED:
+        kept = country.group()
+    digits = kept + "".join(str(next(numbers) % 10) for _ in original[len(kept):])
     if kind == "account" and _luhn(original) == 0:
         digits = next(d for d in (digits[:-1] + str(c) for c in range(10)) if _luhn(d) == 0)
     return digits
 
 
 def in_format(value: str, kind: str, shown: str) -> str:
-    """The surrogate written like the original: separators, country code, capitals."""
+    """The surrogate written like the original: separators and capitals."""
     if kind in ("email", "address"):
         return value.upper() if shown.isupper() else value
     if kind.startswith("name"):
         return value.upper() if shown.isupper() and len(shown) > 1 else value.capitalize()
-    country = re.match(r"\+\d{1,3}(?=\D)", shown)
-    kept = country.end() if country else 0
-    digits = iter(value[sum(c.isdigit() for c in shown[:kept]):])
-    return shown[:kept] + "".join(next(digits) if c.isdigit() else c for c in shown[kept:])
+    digits = iter(value.removeprefix("+"))
+    return "".join(next(digits) if c.isdigit() else c for c in shown)
 
 
 def _attempts(found: DataFrame, key: bytes) -> DataFrame:
