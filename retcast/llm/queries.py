@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retcast.llm import (chat_format, contamination, line_frequency, packing, page_text, quality_ranking,
-                         secret_scan, shards, simhash, surrogates)
+                         secret_scan, shards, simhash, surrogates, toxicity, vector_codes)
 from retcast.llm.inputs import read_table
 from retcast.llm.text_stats import form_counts
 
 N_SHARDS = 16
+# A text counts as toxic from this score on.
+TOXIC_SCORE = 0.3
 
 
 def text_crc32(text: Column) -> Column:
@@ -114,3 +116,21 @@ def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     The key is fixed so that results can be compared; real runs pass their own.
     """
     return surrogates.replace_personal_data(read_table(spark, data_dir, "documents"), secret="comparison run")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document; a quarter of the documents teaches nothing."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 4 == 2
+    model = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score",
+                                    (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes of all embeddings with their errors, and a digest of the codebooks."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "label", F.col("embedding").alias("vector"))
+    coded, codebooks = vector_codes.compress_vectors(vectors)
+    return vector_codes.with_label_errors(coded).select(
+        "vec_id", "code", "error", "label_error",
+        F.lit(vector_codes.codebook_digest(codebooks)).alias("codebooks_sha256"))
