@@ -19,11 +19,9 @@ LABEL = "return"
 
 def _levels_long(df: DataFrame, cols: Sequence[str], label: str) -> DataFrame:
     """(feature, level, label) rows: every column's value as text."""
-    stacked = df.select(
-        F.col(label).alias("__y"),
-        F.explode(F.array(*[F.struct(F.lit(c).alias("feature"),
-                                     F.col(c).cast("string").alias("level"))
-                            for c in cols])).alias("__kv"))
+    pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("level")) for c in cols])
+    stacked = df.select(F.col(label).alias("__y"),
+                        F.explode(pairs.cast("array<struct<feature:string,level:string>>")).alias("__kv"))
     return stacked.select("__kv.feature", "__kv.level", "__y")
 
 

@@ -9,10 +9,11 @@ the rows being transformed, so their labels cannot leak into their features.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retcast.operators import encoding, enrich, splits
@@ -47,6 +48,21 @@ class FeaturePrepModel:
             out = VectorAssembler(inputCols=self.features, outputCol=output).transform(out)
         return out
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the fitted state: one row of numbers, and the tables by customer and by level."""
+        state = json.dumps({"means": self.means, "medians": self.medians, "features": self.features,
+                            "scaler": self.scaler.stats, "woe": self.woe.cols})
+        spark.createDataFrame([(state,)], "state string").coalesce(1).write.mode("overwrite").parquet(f"{path}/state")
+        self.totals.write.mode("overwrite").parquet(f"{path}/totals")
+        self.woe.save(f"{path}/woe")
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> FeaturePrepModel:
+        state = json.loads(spark.read.parquet(f"{path}/state").first()["state"])
+        scaler = encoding.ScalerModel({c: tuple(s) for c, s in state["scaler"].items()})
+        return FeaturePrepModel(state["means"], state["medians"], spark.read.parquet(f"{path}/totals"), scaler,
+                                encoding.WoeModel.load(spark, f"{path}/woe", state["woe"]), state["features"])
+
 
 @dataclass
 class FeaturePrep:

@@ -130,7 +130,9 @@ def correlations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         both = F.col(a).isNotNull() & F.col(b).isNotNull()
         x = F.when(both, F.col(a).cast("double"))
         y = F.when(both, F.col(b).cast("double"))
-        aggs += [F.corr(x, y).alias(f"r{i}"), F.count(x).alias(f"n{i}")]
+        # ``corr`` fails on a constant column where the session forbids division by zero.
+        r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+        aggs += [r.alias(f"r{i}"), F.count(x).alias(f"n{i}")]
     row = df.agg(*aggs)
     stacked = row.select(F.explode(F.array(*[
         F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),

@@ -10,18 +10,19 @@ from __future__ import annotations
 
 import hashlib
 import random
+from collections.abc import Callable
 
 from pyspark.ml import Model
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-from retcast.operators import decisions as D, ensemble, logit, metrics, selection, splits, tuning
+from retcast.operators import decisions as D, ensemble, logit, metrics, selection, splits, trees, tuning
+from retcast.operators.cleaning import impute_lines
 from retcast.operators.encoding import information_value
-from retcast.operators.models import (PlattCalibrator, coefficient_table, feature_importance,
-                                      fit_classifier, make_classifier, predict)
+from retcast.operators.models import coefficient_table, feature_importance, fit_classifier, make_classifier, predict
 from retcast.operators.prep import MODEL_FEATURES, FeaturePrep
-from retcast.plans import evaluation
+from retcast.plans import evaluation, production
 from retcast.plans.common import MODELS, clean_labelled, clean_pending
 from retcast.plans.features import line_features, read_lookups
 from retcast.session import path_exists, work_path
@@ -29,8 +30,11 @@ from retcast.sources import tables
 
 LABEL = "return"
 HOLDOUT_MOD = 5
-# Model names in the saved predictions and the learners behind them.
-CV_LEARNERS = {"lr": "lr", "rf": "rf", "nn": "mlp", "xgb": "gbt"}
+# Numeric features that are screened for repeating each other.
+SCREENED = ["item_price", "age", "deliver_time", "account_age_order", "basket_value", "basket_size", "list_price",
+            "discount_abs", "discount_pc", "user_total_expen", "user_total_items", "purchase_number", "order_same_item"]
+# Training lines of one forest in a feature selection, at most; a selection grows hundreds of them.
+SELECTION_LINES = 5_000
 # Everything numeric the feature table offers: inputs of the boosted trees and candidates for selection.
 CANDIDATES = MODEL_FEATURES + ["basket_value", "list_price", "discount_abs", "is_discount", "order_same_item",
                                "color_size_same", "color_brand_same", "brand_size_same", "category_basket_size_diff",
@@ -182,11 +186,20 @@ def _trials_frame(spark: SparkSession, learner: str, trials: list[dict], metric:
                                        f"{metric} double, is_best int")
 
 
-def _split_prepared(spark: SparkSession, data_dir: str, share: float = 0.8):
-    parts = splits.stratified_split(feature_lines(spark, data_dir), LABEL, "order_item_id", share)
-    tr, va = parts.where(F.col("part") == "train"), parts.where(F.col("part") == "holdout")
-    prep = FeaturePrep().fit(tr)
-    return prep.transform(tr), prep.transform(va)
+def _split_prepared(spark: SparkSession, data_dir: str, share: float = 0.8,
+                    features: list[str] = MODEL_FEATURES) -> tuple[DataFrame, DataFrame]:
+    """Feature vectors of a stratified split, written; everything learned comes from the first part.
+
+    The lines to fit on carry out-of-fold WOE.
+    """
+    parts = tables.save_and_reload(
+        splits.stratified_split(feature_lines(spark, data_dir), LABEL, "order_item_id", share),
+        work_path(spark, "search_parts"))
+    train, valid = (parts.where(F.col("part") == part).drop("part") for part in ("train", "holdout"))
+    prep = FeaturePrep(features=features).fit(train)
+    columns = ["order_item_id", LABEL, "features", *features]
+    return tuple(tables.save_and_reload(rows.select(columns), work_path(spark, "search_rows"))
+                 for rows in (FeaturePrep(features=features).transform_training(prep, train), prep.transform(valid)))
 
 
 def random_search_tuning(spark: SparkSession, data_dir: str, learner: str = "rf", n_draws: int = 20,
@@ -212,6 +225,25 @@ def grid_search_tuning(spark: SparkSession, data_dir: str, space: dict | None =
     return _trials_frame(spark, "gbt", trials, "accuracy")
 
 
+def hyperparameter_effects(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """How each hyperparameter of a random forest moves holdout accuracy, over a full grid.
+
+    One row for each value, with the mean, lowest and highest accuracy of the
+    trials that have it.  The table of all trials is written to ``out``.
+    """
+    train, valid = _split_prepared(spark, data_dir, 0.67)
+    names = {"numTrees": "trees", "featureSubsetStrategy": "features_per_split", "minInstancesPerNode": "min_leaf"}
+    trials = tuning.search("rf", train, valid, len(MODEL_FEATURES), tuning.grid(tuning.FOREST_GRID), metric="accuracy")
+    rows = [(t["trial"], *(int(t["params"][name]) for name in names), t["score"]) for t in trials]
+    table = tables.save_and_reload(
+        spark.createDataFrame(rows, ", ".join(["trial int", *(f"{c} int" for c in names.values()), "accuracy double"])),
+        out or work_path(spark, "hyperparameter_trials"))
+    effects = table.unpivot(["accuracy"], list(names.values()), "hyperparameter", "value")
+    return effects.groupBy("hyperparameter", "value").agg(
+        F.count("*").alias("trials"), F.avg("accuracy").alias("accuracy_mean"),
+        F.min("accuracy").alias("accuracy_min"), F.max("accuracy").alias("accuracy_max"))
+
+
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five learners on two feature sets (all model features; without WOE) over an 80/20 split."""
     from pyspark.ml.feature import VectorAssembler
@@ -240,22 +272,25 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return conf.join(auc, by).select(*by, "tp", "fp", "tn", "fn", "accuracy", "auc")
 
 
-def _auc_scorer(kind: str, data: DataFrame, params: dict | None, folds: bool):
-    """AUC of a feature subset: stratified CV (``fold`` column) or a fixed holdout (``part``)."""
-    from pyspark.ml.feature import VectorAssembler
+def _forest_scorer(train: DataFrame, valid: DataFrame, features: list[str], n_trees: int,
+                   max_lines: int) -> Callable[[list[list[str]]], list[float]]:
+    """AUC on ``valid`` of a random forest for each of many feature subsets, grown side by side.
 
-    def score(subset: list[str]) -> float:
-        a = VectorAssembler(inputCols=list(subset), outputCol="fs")
+    Every subset gets a fifth of the trees first, and only the best fifth of
+    the subsets gets all of them; the others score no better than these.
+    """
+    sample = trees.take_sample(train, max_lines=max_lines)
+
+    def score(subsets: list[list[str]], n: int) -> list[float]:
+        return tuning.search_trees(sample, valid, [
+            tuning.tree_setting("rf", {"numTrees": n}, [features.index(c) for c in subset]) for subset in subsets])
 
-        def fit_score(tr, te):
-            clf = make_classifier(kind, len(subset), params, features="fs")
-            model = clf.fit(a.transform(tr).withColumn(LABEL, F.col(LABEL).cast("double")))
-            return predict(model, a.transform(te)).select(F.col("p_return").alias("p"), F.col(LABEL).alias("y"))
-        if folds:
-            return tuning.cross_val_auc(fit_score, data)
-        scored = fit_score(data.where(F.col("part") == "train"), data.where(F.col("part") == "holdout"))
-        return float(metrics.auc(scored).first()["auc"])
-    return score
+    def score_all(subsets: list[list[str]]) -> list[float]:
+        first = score(subsets, max(1, n_trees // 5)) if len(subsets) > 1 else [0.0]
+        best = sorted(range(len(subsets)), key=lambda i: -first[i])[:max(1, len(subsets) // 5)]
+        full = dict(zip(best, score([subsets[i] for i in best], n_trees)))
+        return [full.get(i, min(auc, *full.values(), 1.0)) for i, auc in enumerate(first)]
+    return score_all
 
 
 def _selection_frame(spark: SparkSession, trace: list[dict]) -> DataFrame:
@@ -311,50 +346,52 @@ def backward_selection_lr(spark: SparkSession, data_dir: str, features: list[str
 
 
 def floating_selection_rf(spark: SparkSession, data_dir: str, features: list[str] | None = None,
-                          trees: int = 500) -> DataFrame:
+                          n_trees: int = 500, max_lines: int = SELECTION_LINES) -> DataFrame:
     """Floating backward selection with a random forest on a stratified 67/33 holdout.
 
     A drop may lose up to 0.001 AUC; a dropped feature comes back when it
-    gains at least 0.01.
+    gains at least 0.01.  Forests learn from at most ``max_lines`` lines and
+    are scored on the whole holdout.
     """
     features = features or MODEL_FEATURES
-    parts = splits.stratified_split(feature_lines(spark, data_dir), LABEL, "order_item_id", 0.67)
-    prep = FeaturePrep().fit(parts.where(F.col("part") == "train"))
-    data = prep.transform(parts, assemble=False).select("part", LABEL, *features) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    kept, trace = selection.backward_select(features, _auc_scorer("rf", data, {"numTrees": trees}, False),
-                                            max_loss=0.001, floating=True, min_gain=0.01)
-    data.unpersist()
+    train, valid = _split_prepared(spark, data_dir, 0.67, features)
+    _, trace = selection.backward_select(features, score_all=_forest_scorer(train, valid, features, n_trees, max_lines),
+                                         max_loss=0.001, floating=True, min_gain=0.01)
     return _selection_frame(spark, trace)
 
 
-def select_features(spark: SparkSession, data_dir: str, keep: int = 17, min_iv: float = 0.04,
-                    spare: int = 3, trees: int = 500) -> DataFrame:
-    """Filter candidates by Fisher score and information value, then floating selection.
+def select_features(spark: SparkSession, data_dir: str, keep: int = 17, min_iv: float = 0.04, spare: int = 3,
+                    max_correlation: float = 0.75, n_trees: int = 500, max_lines: int = SELECTION_LINES) -> DataFrame:
+    """Filter candidates by Fisher score, correlation and information value, then floating selection.
 
-    Categorical encodings pass with an information value above ``min_iv``, and
-    the numeric candidates with the best Fisher scores fill the list up to
-    ``keep + spare``.  Floating backward selection with a random forest then
-    drops the least useful ones until ``keep`` remain.
+    Numeric candidates that repeat a better one go first.  Categorical
+    encodings pass with an information value above ``min_iv``, and the numeric
+    candidates with the best Fisher scores fill the list up to ``keep +
+    spare``.  Floating backward selection with a random forest then drops the
+    least useful ones until ``keep`` remain.
     """
-    parts = tables.save_and_reload(
-        splits.stratified_split(feature_lines(spark, data_dir), LABEL, "order_item_id", 0.67),
-        work_path(spark, "selection_parts"))
-    train = parts.where(F.col("part") == "train")
-    data = tables.save_and_reload(
-        FeaturePrep(features=CANDIDATES).fit(train).transform(parts, assemble=False).select("part", LABEL, *CANDIDATES),
-        work_path(spark, "selection_candidates"))
+    train, valid = _split_prepared(spark, data_dir, 0.67, CANDIDATES)
     numeric = [c for c in CANDIDATES if not c.startswith("woe_")]
-    fisher = {r["feature"]: r["fisher"] or 0.0
-              for r in selection.fisher_scores(data.where(F.col("part") == "train"), numeric).collect()}
+    screened = {r["feature"]: r for r in selection.drop_correlated(train, numeric, max_correlation).collect()}
     iv = {f"woe_{r['feature']}": r["iv"] or 0.0 for r in information_value(
-        train, ["user_id", "item_id", "item_size", "brand_id", "basket_size"]).collect()}
+        feature_lines(spark, data_dir).join(train.select("order_item_id"), "order_item_id", "left_semi"),
+        ["user_id", "item_id", "item_size", "brand_id", "basket_size"]).collect()}
     passed = [c for c, v in iv.items() if v > min_iv]
-    passed += sorted(numeric, key=lambda c: (-fisher[c], c))[:keep + spare - len(passed)]
-    kept, _ = selection.backward_select(passed, _auc_scorer("rf", data, {"numTrees": trees}, False),
-                                        max_loss=1.0, floating=True, min_gain=0.01, min_features=keep)
-    rows = [(c, fisher.get(c), iv.get(c), int(c in passed), int(c in kept)) for c in [*numeric, *iv]]
-    return spark.createDataFrame(rows, "feature string, fisher double, iv double, passed_filter int, selected int")
+    distinct = [c for c in numeric if screened[c]["kept"]]
+    passed += sorted(distinct, key=lambda c: (-(screened[c]["fisher"] or 0.0), c))[:keep + spare - len(passed)]
+    kept, _ = selection.backward_select(
+        passed, score_all=_forest_scorer(train, valid, CANDIDATES, n_trees, max_lines), max_loss=1.0, floating=True,
+        min_gain=0.01, min_features=keep)
+    rows = [(c, screened[c]["fisher"] if c in screened else None, iv.get(c), screened[c]["repeats"] if c in screened else None,
+             int(c in passed), int(c in kept)) for c in [*numeric, *iv]]
+    return spark.createDataFrame(
+        rows, "feature string, fisher double, iv double, repeats string, passed_filter int, selected int")
+
+
+def drop_correlated_features(spark: SparkSession, data_dir: str, max_abs: float = 0.75) -> DataFrame:
+    """Numeric line features that stay when those that repeat a better one are dropped."""
+    lines = impute_lines(feature_lines(spark, data_dir))
+    return selection.drop_correlated(lines, SCREENED, max_abs)
 
 
 def feature_prep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -385,8 +422,8 @@ def stratified_folds(spark: SparkSession, data_dir: str, k: int = 4, seed: int =
 def _model_parts(train: DataFrame, score: DataFrame, seed: int, path: str) -> DataFrame:
     """Feature vectors for all models: parts ``fit``, ``valid``, ``cal`` and ``score``.
 
-    Eight tenths of the training lines fit the encodings and the models, one
-    tenth chooses settings and one calibrates.  Written once, so that every
+    Eight tenths of the training lines fit the encodings, one tenth chooses
+    settings, and one calibrates; the models learn from the first nine.  Written once, so that every
     model and draw reads the same vectors.
     """
     tenths = tables.save_and_reload(
@@ -406,34 +443,22 @@ def _model_parts(train: DataFrame, score: DataFrame, seed: int, path: str) -> Da
     return tables.save_and_reload(out, f"{path}/vectors")
 
 
-def _tuned_scores(learner: str, parts: DataFrame, n_draws: int, seed: int) -> tuple[DataFrame, dict]:
+def _tuned_scores(name: str, parts: DataFrame, n_draws: int, seed: int, trial_lines: int = 5_000) -> tuple[DataFrame, dict]:
     """``(order_item_id, p_raw, p_cal)`` of the ``score`` part, and the chosen settings.
 
-    ``n_draws`` settings from the learner's search space are fitted; the one
-    with the best AUC on the ``valid`` part is calibrated and used.
+    ``n_draws`` settings from the model's ranges are fitted on about
+    ``trial_lines`` lines at most and compared by AUC on the ``valid`` part.  The best one is fitted on the ``fit`` and ``valid`` parts
+    together and calibrated on the ``cal`` part.
     """
-    part = {name: parts.where(F.col("part") == name) for name in ("fit", "valid", "cal", "score")}
-    rng = random.Random(seed)
-    space = tuning.SPACES[learner]
-    draws = [tuning.draw(space, rng) for _ in range(n_draws)] if space and n_draws else [{}]
-
-    def trial(params: dict):
-        model = fit_classifier(learner, part["fit"], len(MODEL_FEATURES), params)
-        if len(draws) == 1:
-            return model, 0.0
-        scored = predict(model, part["valid"]).select(F.col("p_return").alias("p"), F.col(LABEL).cast("int").alias("y"))
-        return model, float(metrics.auc(scored).first()["auc"])
-
-    # Two fits run at a time, and only the best model so far stays in memory.
-    best, model, score = 0, None, -1.0
-    for first in range(0, len(draws), 2):
-        trials = tuning.run_parallel([lambda p=p: trial(p) for p in draws[first:first + 2]], 2)
-        for i, (fitted, auc) in enumerate(trials, first):
-            if auc > score:
-                best, model, score = i, fitted, auc
-    platt = PlattCalibrator().fit(predict(model, part["cal"], "p_raw"))
-    scored = platt.transform(predict(model, part["score"], "p_raw"))
-    return scored.select("order_item_id", F.col("p_raw").cast("double"), F.col("p_cal").cast("double")), draws[best]
+    part = {p: parts.where(F.col("part") == p) for p in ("fit", "valid", "cal", "score")}
+    learner, space, rng = production.LEARNERS[name], production.SPACES[name], random.Random(seed)
+    params = {}
+    if space and n_draws:
+        draws = [tuning.draw(space, rng) for _ in range(n_draws)]
+        params = tuning.best_trial(tuning.search(learner, part["fit"], part["valid"], len(MODEL_FEATURES), draws,
+                                                 max_lines=trial_lines))["params"]
+    model = production.fit_calibrated(learner, parts.where(F.col("part").isin("fit", "valid")), part["cal"], params)
+    return model.score(part["score"]).select("order_item_id", "p_raw", "p_cal"), params
 
 
 def _run_dir(spark: SparkSession, data_dir: str, name: str, **settings) -> str:
@@ -463,7 +488,7 @@ def nested_cross_validation(spark: SparkSession, data_dir: str, out: str | None
     lines = tables.save_and_reload(splits.stratified_folds(source, LABEL, "order_item_id", k, seed), f"{out}/_folds")
 
     def fit_model(parts: DataFrame, f: int, m: str) -> None:
-        scores, params = _tuned_scores(CV_LEARNERS[m], parts, n_draws, seed + f)
+        scores, params = _tuned_scores(m, parts, n_draws, seed + f)
         settings = [(f, m, {name: str(v) for name, v in params.items()})]
         spark.createDataFrame(settings, "fold int, model string, params map<string,string>").coalesce(1) \
             .write.mode("overwrite").json(f"{out}/settings/{f}_{m}")
@@ -508,7 +533,7 @@ def final_scoring(spark: SparkSession, data_dir: str, out: str | None = None, n_
     parts = _model_parts(train, pend, seed, work_path(spark, "final_parts")).persist(StorageLevel.MEMORY_AND_DISK)
 
     def fit_and_score(m: str) -> DataFrame:
-        scores, _ = _tuned_scores(CV_LEARNERS[m], parts, n_draws, seed)
+        scores, _ = _tuned_scores(m, parts, n_draws, seed)
         return tables.save_and_reload(scores.select("order_item_id", F.col("p_cal").alias(f"{m}_cal")),
                                       work_path(spark, f"final_scoring_{m}"))
 

@@ -52,7 +52,7 @@ def test_compared_forests_have_their_full_size(spark, monkeypatch):
 
 
 @pytest.mark.parametrize("query, setting, least", [
-    ("floating_selection_rf", "trees", 500), ("select_features", "trees", 500), ("boosting_curve", "rounds", 100),
+    ("floating_selection_rf", "n_trees", 500), ("select_features", "n_trees", 500), ("boosting_curve", "rounds", 100),
     ("nested_cross_validation", "n_draws", 20)])
 def test_default_effort(query, setting, least):
     assert inspect.signature(getattr(learning, query)).parameters[setting].default >= least
