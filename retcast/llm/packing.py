@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from tokenizers import Tokenizer
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -49,6 +50,25 @@ def load_encoding(ranks: bytes) -> tiktoken.Encoding:
                              special_tokens={END_OF_TEXT: len(table)})
 
 
+class TokenIds:
+    """Token ids of texts.
+
+    The fast encoder gives up on very long runs of white space; such texts go
+    through the slower one, which has the same vocabulary.
+    """
+
+    def __init__(self, ranks: bytes, vocabulary: str):
+        self.fast, self.vocabulary = load_encoding(ranks), vocabulary
+        self.slow: Tokenizer | None = None
+
+    def __call__(self, text: str) -> np.ndarray:
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            self.slow = self.slow or Tokenizer.from_str(self.vocabulary)
+            return np.array(self.slow.encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def cut(length: int, limit: int) -> list[tuple[int, int]]:
     """``(start, length)`` of a document's pieces; only the first may be short."""
     first = length % limit or min(length, limit)
@@ -99,21 +119,22 @@ def pack_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", ran
     has little-endian unsigned 32-bit token ids, and every document ends with
     id 0.  A document with more than ``limit`` tokens is cut into pieces.  A
     null text is empty and gives one piece with the end mark.  Repeated rows
-    are packed each on their own; an empty table gives no rows.
+    are packed each on their own; an empty table gives no rows.  ``ranks_path``
+    names a rank file that has the vocabulary's ``.json`` file beside it.
     """
-    with open(ranks_path or default_ranks(), "rb") as f:
-        ranks = docs.sparkSession.sparkContext.broadcast(f.read())
+    ranks_path = ranks_path or default_ranks()
+    with open(ranks_path, "rb") as ranks, open(os.path.splitext(ranks_path)[0] + ".json", encoding="utf-8") as vocabulary:
+        files = docs.sparkSession.sparkContext.broadcast((ranks.read(), vocabulary.read()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(ranks.value)
+        token_ids = TokenIds(*files.value)
         sequences = OpenSequences(limit, max_open, TaskContext.get().partitionId() << 40)
         for batch in batches:
             for first in range(0, batch.num_rows, BATCH_TEXTS):
                 part = batch.slice(first, BATCH_TEXTS)
                 rows, columns = [], [[] for _ in PIECES]
                 for row, value in enumerate(part.column(1)):
-                    ids = np.append(encoding.encode_to_numpy(value.as_py() or "", allowed_special="all"),
-                                    END_OF_DOCUMENT).astype("<u4")
+                    ids = np.append(token_ids(value.as_py() or ""), END_OF_DOCUMENT).astype("<u4")
                     for piece, (start, length) in enumerate(cut(len(ids), limit)):
                         rows.append(row)
                         values = (piece, start, length, ids[start:start + length].tobytes(), *sequences.place(length))

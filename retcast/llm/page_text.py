@@ -51,7 +51,7 @@ class Element:
     parent: int
     tag: str
     depth: int
-    noise: int
+    noise: bool  # by its own name
     content: int
     marked: int  # training pages say 1 (main text) or 0; -1 elsewhere
     place: int = 0
@@ -63,10 +63,14 @@ class Element:
 
 
 class PageParser(HTMLParser):
-    """Block elements of a page and the texts directly inside them."""
+    """Block elements of a page and the texts directly inside them.
 
-    def __init__(self):
+    Only training pages are ``labelled``; elsewhere ``data-main`` means nothing.
+    """
+
+    def __init__(self, labelled: bool = False):
         super().__init__(convert_charrefs=True)
+        self.labelled = labelled
         self.elements = [Element(-1, "page", 0, 0, 0, -1)]
         self.open = [0]
         self.texts: list[tuple[int, str]] = []
@@ -113,14 +117,15 @@ class PageParser(HTMLParser):
         if tag in VOID:
             return
         values = {k: (v or "") for k, v in attrs}
-        words = f"{tag} {values.get('class', '')} {values.get('id', '')} {values.get('role', '')}".lower()
+        above = self.elements[self.open[-1]]
+        # The header of an article holds its headline, not the site's.
+        kind = "" if tag == "header" and above.content else tag
+        words = f"{kind} {values.get('class', '')} {values.get('id', '')} {values.get('role', '')}".lower()
         hidden = "hidden" in values or re.search(r"display\s*:\s*none", values.get("style", "")) is not None
-        parent = self.open[-1]
-        above = self.elements[parent]
+        marked = int(values.get("data-main", above.marked)) if self.labelled else -1
         self.elements.append(Element(
-            parent, tag, above.depth + 1, above.noise + (hidden or NOISE.search(words) is not None),
-            above.content + (CONTENT.search(words) is not None), int(values.get("data-main", above.marked)),
-            len(above.children)))
+            self.open[-1], tag, above.depth + 1, hidden or NOISE.search(words) is not None,
+            above.content + (CONTENT.search(words) is not None), marked, len(above.children)))
         above.children.append(len(self.elements) - 1)
         self.open.append(len(self.elements) - 1)
 
@@ -142,14 +147,31 @@ class PageParser(HTMLParser):
                 self.link_chars += len(data.strip())
 
 
-def parse_page(html: str) -> PageParser:
-    parser = PageParser()
+def parse_page(html: str, labelled: bool = False) -> PageParser:
+    parser = PageParser(labelled)
     parser.feed(html)
     parser.close()
     parser.end_block()
     return parser
 
 
+def noise_around(elements: list[Element], chars: np.ndarray) -> list[int]:
+    """How many elements from the page down to each one are named like menus, comments or other noise.
+
+    The frame of a page may have such a name too (``<body class="no-sidebar">``,
+    a form around everything).  So no name counts on ``html``, ``body`` and
+    ``main``, nor on an element with most of the page's text and its headline.
+    """
+    headlines = np.array([e.tag in ("h1", "main") for e in elements], int)
+    for i in range(len(elements) - 1, 0, -1):
+        headlines[elements[i].parent] += headlines[i]
+    noise = [0] * len(elements)
+    for i, e in enumerate(elements[1:], 1):
+        frame = e.tag in ("html", "body", "main") or (headlines[i] > 0 and 2 * chars[i] > chars[0])
+        noise[i] = noise[e.parent] + (e.noise and not frame)
+    return noise
+
+
 def element_features(page: PageParser) -> np.ndarray:
     """One row of features per element."""
     elements = page.elements
@@ -157,6 +179,7 @@ def element_features(page: PageParser) -> np.ndarray:
     total = np.array([[e.chars, e.link_chars, e.blocks, e.stops, 1] for e in elements], float)
     for i in range(n - 1, 0, -1):  # children follow their parent
         total[elements[i].parent] += total[i]
+    noise = noise_around(elements, total[:, 0])
     rows = []
     for i, e in enumerate(elements):
         above = elements[max(0, e.parent)]
@@ -167,7 +190,7 @@ def element_features(page: PageParser) -> np.ndarray:
             math.log1p(around[0]), around[1] / max(1, around[0]), around[0] / around[4],
             e.depth, i / n, len(above.children), e.place,
             sum(elements[c].tag == e.tag for c in above.children[:50]) / max(1, min(50, len(above.children))),
-            e.noise, e.content, e.tag in ("p", "blockquote", "pre"), e.tag in ("li", "dd", "dt"),
+            noise[i], e.content, e.tag in ("p", "blockquote", "pre"), e.tag in ("li", "dd", "dt"),
             e.tag in ("h1", "h2", "h3", "h4", "h5", "h6")])
     return np.array(rows, float)
 
@@ -239,7 +262,7 @@ def fit_element_trees(spark: SparkSession, n_pages: int = TRAINING_PAGES, seed:
     rng = random.Random(seed)
     rows = []
     for _ in range(n_pages):
-        page = parse_page(training_page(rng))
+        page = parse_page(training_page(rng), labelled=True)
         rows += [(float(e.marked), x.tolist()) for e, x in zip(page.elements, element_features(page))
                  if e.blocks and e.marked >= 0]
     train = spark.createDataFrame(rows, "label double, x array<double>").coalesce(2).select(
