@@ -494,13 +494,15 @@ def nested_cross_validation(spark: SparkSession, data_dir: str, out: str | None
             .write.mode("overwrite").json(f"{out}/settings/{f}_{m}")
         scores.write.mode("overwrite").parquet(f"{out}/predictions/fold={f}/model={m}")
 
-    for f in range(k):
+    def fit_fold(f: int) -> None:
         todo = [m for m in models if not path_exists(spark, f"{out}/predictions/fold={f}/model={m}/_SUCCESS")]
         if todo:
             parts = _model_parts(lines.where(F.col("fold") != f).drop("fold"), lines.where(F.col("fold") == f).drop("fold"),
                                  seed + f, work_path(spark, f"fold_{f}")).persist(StorageLevel.MEMORY_AND_DISK)
             tuning.run_parallel([lambda m=m: fit_model(parts, f, m) for m in todo], parallelism)
             parts.unpersist()
+
+    tuning.run_parallel([lambda f=f: fit_fold(f) for f in range(k)], 2)
     preds = spark.read.parquet(f"{out}/predictions")
     result = preds.select("order_item_id", "model", F.col("fold").cast("int"), "p_raw", "p_cal")
     _save_thresholds(spark, result, lines, out)
