@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from retcast.operators import baskets, decisions, encoding, enrich
-from retcast.plans.common import clean_labelled, labelled_lines, pending_lines
+from retcast.operators import baskets, decisions, encoding, enrich, history
+from retcast.plans.common import clean_labelled, clean_pending, labelled_lines, pending_lines
 from retcast.session import work_path
 from retcast.sources import tables
 
@@ -111,6 +111,27 @@ def customer_return_history(spark: SparkSession, data_dir: str) -> DataFrame:
         "order_item_id", "prior_baskets", "prior_lines", "prior_returns", "prior_return_rate")
 
 
+def features_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer and item history of every labelled and pending line as known on its order day."""
+    columns = ["source", "order_item_id", "user_id", "item_id", "item_price", "order_date", "delivery_date", "return"]
+    labelled = clean_labelled(spark, data_dir).withColumn("source", F.lit("labelled"))
+    pending = clean_pending(spark, data_dir).withColumns({"source": F.lit("pending"), "return": F.lit(None).cast("int")})
+    lines = tables.save_and_reload(labelled.select(columns).unionByName(pending.select(columns)),
+                                   work_path(spark, "dated_lines"))
+    customer, item = (history.known_history(lines, key) for key in ("user_id", "item_id"))
+    customer = customer.select("user_id", "order_date", F.col("lines").alias("user_lines"), F.col("spend").alias("user_spend"),
+                               F.col("known").alias("user_known"), F.col("returned").alias("user_returned"))
+    item = item.select("item_id", "order_date", F.col("known").alias("item_known"),
+                       F.col("returned").alias("item_returned"), F.col("top_price").alias("list_price"))
+    counts = ["user_lines", "user_known", "user_returned", "item_known", "item_returned"]
+    known = (lines.join(customer, ["user_id", "order_date"], "left").join(item, ["item_id", "order_date"], "left")
+             .fillna(0, subset=[*counts, "user_spend"]))
+    price = F.col("list_price")
+    return known.select(
+        "source", "order_item_id", "user_lines", "user_spend", *counts[1:], "list_price",
+        F.when(price == 0, 0.0).otherwise((price - F.col("item_price")) / price).alias("discount_pc"))
+
+
 def color_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Colour group of each line by exact spelling; unknown spellings are ``other``."""
     out = enrich.map_categories(labelled_lines(spark, data_dir), "item_color",
