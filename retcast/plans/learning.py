@@ -33,7 +33,7 @@ HOLDOUT_MOD = 5
 # Numeric features that are screened for repeating each other.
 SCREENED = ["item_price", "age", "deliver_time", "account_age_order", "basket_value", "basket_size", "list_price",
             "discount_abs", "discount_pc", "user_total_expen", "user_total_items", "purchase_number", "order_same_item"]
-# Training lines of one forest in a feature selection, at most; a selection grows hundreds of them.
+# Training lines of one trial, at most, in feature selections and full grids, which fit dozens to hundreds of ensembles.
 SELECTION_LINES = 5_000
 # Everything numeric the feature table offers: inputs of the boosted trees and candidates for selection.
 CANDIDATES = MODEL_FEATURES + ["basket_value", "list_price", "discount_abs", "is_discount", "order_same_item",
@@ -214,14 +214,17 @@ def random_search_tuning(spark: SparkSession, data_dir: str, learner: str = "rf"
     return _trials_frame(spark, learner, trials, "auc")
 
 
-def grid_search_tuning(spark: SparkSession, data_dir: str, space: dict | None = None) -> DataFrame:
+def grid_search_tuning(spark: SparkSession, data_dir: str, space: dict | None = None,
+                       max_lines: int = SELECTION_LINES) -> DataFrame:
     """Every setting of a boosted-tree grid scored by holdout accuracy.
 
-    The default grid is ``tuning.BOOSTING_GRID`` with 360 settings.
+    The default grid is ``tuning.BOOSTING_GRID`` with 360 settings.  Trials
+    learn from about ``max_lines`` lines at most and score the whole holdout.
     """
     space = space or tuning.BOOSTING_GRID
     tr, va = _split_prepared(spark, data_dir)
-    trials = tuning.search("gbt", tr, va, len(MODEL_FEATURES), tuning.grid(space), metric="accuracy")
+    trials = tuning.search("gbt", tr, va, len(MODEL_FEATURES), tuning.grid(space), metric="accuracy",
+                           max_lines=max_lines)
     return _trials_frame(spark, "gbt", trials, "accuracy")
 
 
