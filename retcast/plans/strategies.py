@@ -30,12 +30,13 @@ def _ratio(a: Column, b: Column) -> Column:
     return F.try_divide(a.cast("double"), b.cast("double"))
 
 
-def held_out_strategy_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Single models, their vote, never and always warning: agreement, cost and saving.
+def held_out_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved predictions with label ``y``, price ``v`` and the warning of each model and of their vote.
 
     Each fold is decided with thresholds chosen on the other folds.  A tied
     vote follows the voting model that cost least there.  The threshold table
-    has one row per fold and is broadcast.
+    has one row per fold and is broadcast.  A model without a score for a line
+    has no warning there (null).
     """
     best = thresholds_of_other_folds(score_rows(spark, data_dir, kinds=["cal"]))
     by_fold = best.groupBy("fold").agg(*[
@@ -50,11 +51,16 @@ def held_out_strategy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ballots = F.filter(F.array(*[
         F.struct(F.col(f"{m}_best.cost").alias("cost"), F.lit(-i).alias("place"), warns[m].alias("d"))
         for i, m in enumerate(MODELS)]), lambda b: b["d"].isNotNull())
-    rows = rows.withColumn("ballots", ballots)
     lead = F.aggregate("ballots", F.lit(0), lambda n, b: n + 2 * b["d"] - 1)
     vote = F.when(lead > 0, 1).when(lead < 0, 0).otherwise(F.array_max("ballots")["d"])
-    strategies = {**warns, "vote": vote, "never": F.lit(0), "always": F.lit(1)}
-    decided = rows.select("y", "v", F.explode(F.array(*[
+    return rows.withColumn("ballots", ballots).select(
+        "y", "v", *[f"{m}_cal" for m in MODELS], *[warns[m].alias(m) for m in MODELS], vote.alias("vote"))
+
+
+def held_out_strategy_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Single models, their vote, never and always warning: agreement, cost and saving."""
+    strategies = {**{s: F.col(s) for s in [*MODELS, "vote"]}, "never": F.lit(0), "always": F.lit(1)}
+    decided = held_out_decisions(spark, data_dir).select("y", "v", F.explode(F.array(*[
         F.struct(F.lit(name).alias("strategy"), d.alias("d")) for name, d in strategies.items()])).alias("s")) \
         .select("y", "v", "s.*").where(F.col("d").isNotNull())
 

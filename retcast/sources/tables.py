@@ -81,16 +81,6 @@ def read_lookup(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return _parquet(spark, data_dir, name, LOOKUP_SCHEMAS[name])
 
 
-def read_orders_csv(spark: SparkSession, path: str, labelled: bool) -> DataFrame:
-    """Order lines from a comma-separated export with a header.
-
-    ``?`` is kept as text: it is a valid colour spelling, and the cleaning step
-    turns it into null only in the date columns.
-    """
-    return (spark.read.option("header", True).option("mode", "PERMISSIVE")
-            .schema(raw_line_schema(labelled)).csv(path))
-
-
 def save_stage(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Keep a table between stages as Parquet; later stages re-read it."""
     df.write.mode(mode).parquet(path)
