@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+import string
 from collections.abc import Iterator
 
 import pandas as pd
@@ -24,8 +25,10 @@ from pyspark.sql import types as T
 from retcast.llm.inputs import broadcast_if_small, stage
 
 NAME = r"[A-ZÀ-ÖØ-ÞА-ЯЁ][\wÀ-ÿА-яё]*(?:[-'’][A-ZÀ-ÞА-Я]\w+)?"
+# An e-mail address is looked for around its @, so long runs of letters without one cost nothing.
+MAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}")
+MAIL_NAME = frozenset(string.ascii_letters + string.digits + "._%+-")
 PATTERNS = {
-    "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)"
              r"|(?<!\d)(?:\(\d{3}\) ?|\d{3}-)\d{3}-\d{4}(?!\d)",
@@ -44,21 +47,38 @@ SYLLABLES = {"latin": ("bdfgklmnprstvz", "aeiou", {"m": "n", "f": "a", "": "l"})
 # Country codes, kept if at least MIN_REPLACED digits follow: fewer would not give enough surrogates.
 COUNTRY = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})")
 MIN_REPLACED = 6
+MIN_PHONE_DIGITS = 7
+# After this many attempts a number gets one more digit, so numbers never run out.
+ATTEMPTS_PER_LENGTH = 8
 
 Entity = tuple[int, int, str, str]
 
 
+def _mail_addresses(text: str) -> Iterator[Entity]:
+    end = 0
+    for m in MAIL_DOMAIN.finditer(text):
+        begin = m.start()
+        while begin > end and text[begin - 1] in MAIL_NAME:
+            begin -= 1
+        while text[begin] in "._%+-":
+            begin += 1
+        if begin < m.start():
+            end = m.end()
+            yield begin, end, "email", text[begin:end].lower()
+
+
 def entities(text: str) -> list[Entity]:
     """``(begin, end, kind, original)`` of all entities, in order and without overlap.
 
     Names are single words of kind ``name:gender``; once a form of address has
     introduced a name, its other mentions in the text belong to it too.
     """
-    found = []
-    if re.search(r"[\d@]", text):
+    found = list(_mail_addresses(text))
+    if re.search(r"\d", text):
         for m in FOUND.finditer(text):
-            value = m.group().lower() if m.lastgroup in ("email", "address") else re.sub(r"(?!^\+)\D", "", m.group())
-            found.append((m.start(), m.end(), m.lastgroup, value))
+            value = m.group() if m.lastgroup == "address" else re.sub(r"(?!^\+)\D", "", m.group())
+            if m.lastgroup != "phone" or len(value.removeprefix("+")) >= MIN_PHONE_DIGITS:
+                found.append((m.start(), m.end(), m.lastgroup, value))
     genders: dict[str, str] = {}
     for m in TITLED.finditer(text):
         for name in m.group(2).split():
@@ -67,7 +87,7 @@ def entities(text: str) -> list[Entity]:
         words = re.compile(r"\b(?:" + "|".join(map(re.escape, sorted(genders, key=len, reverse=True))) + r")\b")
         found += [(m.start(), m.end(), f"name:{genders[m.group()]}", m.group().lower()) for m in words.finditer(text)]
     chosen: list[Entity] = []
-    for entity in sorted(found):
+    for entity in sorted(found, key=lambda e: (e[0], e[2] != "email", e)):
         if not chosen or entity[0] >= chosen[-1][1]:
             chosen.append(entity)
     return chosen
@@ -89,8 +109,8 @@ def surrogate(key: bytes, kind: str, original: str, attempt: int = 0) -> str:
     """Replacement for a canonical original: lower-case letters or plain digits.
 
     International phone numbers begin with a plus sign and keep their country
-    code.  Further attempts give names one more syllable, so attempts never run
-    out.  Account numbers keep the validity of their check digit.
+    code.  Further attempts give names one more syllable, and numbers one more
+    digit from time to time, so attempts never run out.  Account numbers keep the validity of their check digit.
     """
     numbers = _numbers(key, kind.split(":")[0], original, attempt)
     if kind.startswith("name"):
@@ -107,20 +127,21 @@ def surrogate(key: bytes, kind: str, original: str, attempt: int = 0) -> str:
     kept = "+" if original.startswith("+") else ""
     if country and len(original) - country.end() >= MIN_REPLACED:
         kept = country.group()
-    digits = kept + "".join(str(next(numbers) % 10) for _ in original[len(kept):])
+    length = len(original) - len(kept) + attempt // ATTEMPTS_PER_LENGTH
+    digits = kept + "".join(str(next(numbers) % 10) for _ in range(length))
     if kind == "account" and _luhn(original) == 0:
         digits = next(d for d in (digits[:-1] + str(c) for c in range(10)) if _luhn(d) == 0)
     return digits
 
 
 def in_format(value: str, kind: str, shown: str) -> str:
-    """The surrogate written like the original: separators and capitals."""
+    """The surrogate written like the original: separators and capitals; further digits at the end."""
     if kind in ("email", "address"):
         return value.upper() if shown.isupper() else value
     if kind.startswith("name"):
         return value.upper() if shown.isupper() and len(shown) > 1 else value.capitalize()
     digits = iter(value.removeprefix("+"))
-    return "".join(next(digits) if c.isdigit() else c for c in shown)
+    return "".join(next(digits) if c.isdigit() else c for c in shown) + "".join(digits)
 
 
 def _attempts(found: DataFrame, key: bytes) -> DataFrame:
@@ -151,12 +172,22 @@ def _attempts(found: DataFrame, key: bytes) -> DataFrame:
             .withColumn("forms", forms), "surrogates")
 
 
+def _genders(found: DataFrame) -> DataFrame:
+    """``(kind, original, gender)`` of names that documents introduce differently: the most frequent gender told."""
+    told = F.substring_index("kind", ":", -1)
+    counts = found.where(F.startswith("kind", F.lit("name"))).groupBy("original").agg(
+        F.count_if(told == "m").alias("m"), F.count_if(told == "f").alias("f"), F.count_if(told == "").alias("none"))
+    mixed = counts.where(F.greatest("m", "f", "none") < F.col("m") + F.col("f") + F.col("none"))
+    return mixed.select(F.lit("name").alias("kind"), "original", F.when(F.col("m") > F.col("f"), "m").otherwise("f").alias("gender"))
+
+
 def replace_personal_data(docs: DataFrame, secret: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``(key, text, replaced)``: rewritten texts and the spans that were replaced.
 
     ``replaced`` is an array of ``(begin, end, kind)`` in the new text.  A null
     text stays null and has no spans; repeated rows are rewritten alike; an
-    empty table gives no rows.
+    empty table gives no rows.  A name has one surrogate in all documents, also
+    where only some tell its gender ("Mr Smith", "Dr Smith").
     """
     hashing_key = hashlib.blake2b(secret.encode(), digest_size=32).digest()
 
@@ -171,22 +202,24 @@ def replace_personal_data(docs: DataFrame, secret: str, key: str = "doc_id", tex
     docs = docs.select(key, text)
     strings = [T.StructField(c, T.StringType()) for c in ("kind", "original")]
     found = stage(docs.mapInArrow(detect, T.StructType([docs.schema[key], *strings])), "personal_data")
-    attempts = stage(_attempts(found, hashing_key), "surrogate_attempts")
-    # Documents with an original that needs a further attempt: very few.
+    choices = stage(_attempts(found, hashing_key).join(_genders(found), ["kind", "original"], "full"), "surrogate_choices")
+    # Documents with an original that needs a further attempt or another gender than they tell.
     special = stage(
-        found.withColumn("kind", F.substring_index("kind", ":", 1)).join(broadcast_if_small(attempts), ["kind", "original"])
+        found.withColumn("kind", F.substring_index("kind", ":", 1)).join(broadcast_if_small(choices), ["kind", "original"])
         .groupBy(key).agg(F.to_json(F.map_from_entries(F.collect_set(F.struct(
-            F.concat_ws("|", "kind", "original"), F.col("attempt"))))).alias("attempts")), "surrogate_documents")
+            F.concat_ws("|", "kind", "original"), F.struct("attempt", "gender"))))).alias("choices")), "surrogate_documents")
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, spans = [], []
-            for value, attempts_json in zip(batch.column(1), batch.column(2).to_pylist()):
-                old, known = value.as_py(), json.loads(attempts_json or "{}")
+            for value, choices_json in zip(batch.column(1), batch.column(2).to_pylist()):
+                old, known = value.as_py(), json.loads(choices_json or "{}")
                 parts, at, length, replaced = [], 0, 0, []
                 for begin, end, kind, original in entities(old or ""):
-                    attempt = known.get(f"{kind.split(':')[0]}|{original}", 0)
-                    new = in_format(surrogate(hashing_key, kind, original, attempt), kind, old[begin:end])
+                    choice = known.get(f"{kind.split(':')[0]}|{original}", {})
+                    if "gender" in choice:
+                        kind = f"name:{choice['gender']}"
+                    new = in_format(surrogate(hashing_key, kind, original, choice.get("attempt", 0)), kind, old[begin:end])
                     parts += [old[at:begin], new]
                     length += begin - at
                     replaced.append({"begin": length, "end": length + len(new), "kind": kind.split(":")[0]})
@@ -201,7 +234,7 @@ def replace_personal_data(docs: DataFrame, secret: str, key: str = "doc_id", tex
     span = T.StructType([T.StructField("begin", T.LongType()), T.StructField("end", T.LongType()),
                          T.StructField("kind", T.StringType())])
     if special.isEmpty():
-        rows = docs.withColumn("attempts", F.lit(None).cast("string"))
+        rows = docs.withColumn("choices", F.lit(None).cast("string"))
     else:
         rows = docs.join(broadcast_if_small(special), key, "left")
     return rows.mapInArrow(rewrite, T.StructType([docs.schema[key], docs.schema[text],
