@@ -61,12 +61,12 @@ def feature_lines(spark: SparkSession, data_dir: str, pending: bool = False, out
 def build_feature_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The full table of label-free features per labelled line, written for later stages.
 
-    Brand segments are attached as a feature as well.
+    Refined brand segments are attached as a feature as well.
     """
-    from retcast.plans.segments import brand_segment_table
+    from retcast.plans.segments import refined_segments
     feats = feature_lines(spark, data_dir)
-    seg = brand_segment_table(spark, data_dir)
-    table = feats.join(seg.withColumnRenamed("segment", "brand_segment"), "brand_id", "left")
+    seg = refined_segments(spark, data_dir).drop("segment").withColumnRenamed("refined", "brand_segment")
+    table = feats.join(seg, "brand_id", "left")
     return tables.save_and_reload(table, out or work_path(spark, "build_feature_table"))
 
 

@@ -126,6 +126,14 @@ def test_brand_segments_are_complete_and_refinement_does_not_worsen(spark):
     assert after <= before + 1e-9
 
 
+def test_feature_table_has_the_refined_segment_of_each_brand(spark):
+    d = sf_dir(SMALL)
+    table = learning.build_feature_table(spark, d).select("order_item_id", "brand_id", "brand_segment").toPandas()
+    assert set(table["order_item_id"]) == set(labels(SMALL)["order_item_id"]) and table["order_item_id"].is_unique
+    refined = segments.refine_brand_segments(spark, d).toPandas().set_index("brand_id")["segment"]
+    assert (table["brand_segment"] == table["brand_id"].map(refined)).all()
+
+
 def test_principal_components_match_numpy(spark):
     d = sf_dir(SMALL)
     got = segments.brand_principal_components(spark, d).toPandas().sort_values("brand_id")
