@@ -210,6 +210,18 @@ def test_results_do_not_depend_on_partitioning(spark):
     assert a == b
 
 
+def test_lines_move_once_for_their_features(spark):
+    from retcast.operators.cleaning import clean_lines
+    from retcast.plans.features import line_features, read_lookups
+    from retcast.sources import tables
+    raw = tables.read_order_lines(spark, sf_dir("sf0.001"))
+    lines = clean_lines(raw.repartition(4, "user_id"), near=["user_id"])
+    table = line_features(lines, read_lookups(spark, sf_dir("sf0.001")))
+    plan = table._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(user_id") == 1
+    assert "Exchange hashpartitioning(order_item_id" not in plan and "Exchange hashpartitioning(item_id" not in plan
+
+
 def test_training_rows_get_out_of_fold_woe(spark):
     from retcast.operators import encoding, splits
     from retcast.operators.prep import WOE, FeaturePrep
