@@ -10,21 +10,24 @@ strengths of labelled documents then separates good documents from poor ones.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window as W
+from pyspark.storagelevel import StorageLevel
 
 from retcast.llm.inputs import bind, stage
 from retcast.llm.text_stats import count_of, form_counts
+from retcast.operators.splits import rank_within
 
-# Labelled documents that a model is fitted on, at most; all others are only scored.
-MAX_LABELLED = 20_000
+# Column with the features of a text, see :func:`with_features`.
+FEATURES = "form_features"
 # Preference pairs per document of the rarer label.
 PAIRS_PER_DOCUMENT = 20
+PAIRS_PER_TASK = 50_000
 # Score of a document whose strength lies exactly at the chosen quantile.
 CUT_SCORE = 0.3
 
@@ -69,9 +72,13 @@ class QualityModel:
 
         Without weights (no labelled pair to learn from) every text scores 0.5.
         """
+        return bind(form_features(text), self.score_features) if self.weights else F.lit(0.5)
+
+    def score_features(self, features: Column) -> Column:
+        """:meth:`score` from the features of a text."""
         if not self.weights:
             return F.lit(0.5)
-        strength = bind(form_features(text), lambda x: strength_of(x, self.weights))
+        strength = strength_of(features, self.weights)
         offset = math.log(CUT_SCORE / (1 - CUT_SCORE)) - self.cut
         return 1 / (1 + F.exp(-(strength + F.lit(offset))))
 
@@ -80,30 +87,46 @@ def strength_of(features: Column, weights: tuple[float, ...]) -> Column:
     return sum((features[i] * F.lit(w) for i, w in enumerate(weights)), F.lit(0.0))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_labelled: int) -> DataFrame:
-    """Features and label of at most ``max_labelled`` documents, chosen by key hash.
+def with_features(docs: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of ``docs`` and the features of their texts, written once for fitting and scoring."""
+    return stage(docs.select(*columns, form_features(F.col("text")).alias(FEATURES)), "document_features")
+
+
+def labelled_documents(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+    """``(doc_id, label, x)`` of every labelled document.
 
     Null labels are left out; a document with several labels takes the lowest.
     """
-    chosen = (labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
-              .groupBy("doc_id").agg(F.min(label).cast("int").alias("label"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
-    return (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .select("doc_id", "label", form_features(F.col("text")).alias("x")))
+    known = (labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
+             .groupBy("doc_id").agg(F.min(label).cast("int").alias("label")))
+    return docs.select("doc_id", F.col(FEATURES).alias("x")).join(known, "doc_id").select("doc_id", "label", "x")
+
+
+def exact_quantile(values: DataFrame, share: float) -> float:
+    """Quantile of the column ``v``, interpolated linearly.
+
+    A sketch brackets it, and only values within the bracket are sorted.
+    """
+    n = values.count()
+    slack, at = max(0.001, 2 / n), share * (n - 1)
+    low, high = values.agg(F.percentile_approx("v", [max(0.0, share - slack), min(1.0, share + slack)], 10_000)).first()[0]
+    near = values.where(F.col("v").between(low, high))
+    below, inside = values.where(F.col("v") < low).count(), near.count()
+    return float(near.agg(F.percentile("v", min(1.0, max(0.0, (at - below) / max(1, inside - 1))))).first()[0])
 
 
-def preference_pairs(sample: DataFrame, rarer: int, n_other: int, pairs: int) -> DataFrame:
+def preference_pairs(labelled: DataFrame, rarer: int, n_other: int, pairs: int) -> DataFrame:
     """Differences of features, better minus worse, as ``(label 1, difference)``.
 
     Every document of the rarer label meets ``pairs`` documents of the other
     one, drawn by hash.  Every second pair is turned round, with label 0.
-    ``sample`` is bounded, so numbering it in one window is cheap.
+    The other ones are numbered in ranges, so no task sorts all of them.
     """
-    few = (sample.where(F.col("label") == rarer)
+    few = (labelled.where(F.col("label") == rarer)
            .select("doc_id", F.col("x").alias("few"), F.explode(F.sequence(F.lit(1), F.lit(pairs))).alias("draw"))
            .withColumn("n", F.pmod(F.xxhash64("doc_id", "draw"), F.lit(n_other)) + 1))
-    others = sample.where(F.col("label") == 1 - rarer).select(
-        F.col("x").alias("other"), F.row_number().over(W.orderBy("doc_id")).alias("n"))
+    others = rank_within(labelled.where(F.col("label") == 1 - rarer), "label", "doc_id", seed=3).select(
+        F.col("x").alias("other"), (F.col("__rank") + 1).alias("n"))
     sign = F.when(F.col("draw") % 2 == 0, 1.0).otherwise(-1.0) * (1.0 if rarer == 1 else -1.0)
     return few.join(others, "n").select(
         F.when(F.col("draw") % 2 == 0, 1.0).otherwise(0.0).alias("label"),
@@ -111,23 +134,25 @@ def preference_pairs(sample: DataFrame, rarer: int, n_other: int, pairs: int) ->
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", reject_share: float | None = None,
-                max_labelled: int = MAX_LABELLED, pairs: int = PAIRS_PER_DOCUMENT) -> QualityModel:
-    """Fit strengths on pairs of labelled documents and choose the cut.
+                pairs: int = PAIRS_PER_DOCUMENT) -> QualityModel:
+    """Fit strengths on pairs of all labelled documents and choose the cut.
 
     ``labels`` has ``doc_id`` and a 0/1 column; label 1 is preferred.  The cut
     is the quantile of labelled strengths at ``reject_share``, by default the
     share of label 0.  With fewer than two different labels there is nothing
     to compare, and the model accepts every document.
     """
-    sample = stage(labelled_sample(docs, labels, label, max_labelled), "quality_sample")
-    counts = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
+    if FEATURES not in docs.columns:
+        docs = with_features(docs, ["doc_id"])
+    labelled = stage(labelled_documents(docs, labels, label), "labelled_documents")
+    counts = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
     if not counts.get(0) or not counts.get(1):
         return QualityModel((), 0.0)
     rarer = min((0, 1), key=counts.get)
-    pairs_table = preference_pairs(sample, rarer, counts[1 - rarer], pairs).coalesce(4).cache()
+    pairs_table = preference_pairs(labelled, rarer, counts[1 - rarer], pairs) \
+        .coalesce(4 + counts[rarer] * pairs // PAIRS_PER_TASK).persist(StorageLevel.MEMORY_AND_DISK)
     fitted = LogisticRegression(fitIntercept=False, regParam=1e-4, maxIter=60).fit(pairs_table)
     pairs_table.unpersist()
     weights = tuple(float(w) for w in fitted.coefficients)
     share = counts[0] / (counts[0] + counts[1]) if reject_share is None else reject_share
-    cut = sample.agg(F.percentile(strength_of(F.col("x"), weights), F.lit(share))).first()[0]
-    return QualityModel(weights, float(cut))
+    return QualityModel(weights, exact_quantile(labelled.select(strength_of(F.col("x"), weights).alias("v")), share))

@@ -35,10 +35,10 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document; a fifth of the documents teaches nothing."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = quality_ranking.with_features(read_table(spark, data_dir, "documents"), ["doc_id"])
     held_out = F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 5 == 0
     model = quality_ranking.fit_quality(docs, read_table(spark, data_dir, "labels").where(~held_out))
-    return (docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score"))
+    return (docs.select("doc_id", held_out.alias("held_out"), model.score_features(F.col(quality_ranking.FEATURES)).alias("score"))
             .withColumn("predicted", (F.col("score") >= quality_ranking.CUT_SCORE).cast("int")))
 
 

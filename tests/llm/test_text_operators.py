@@ -91,6 +91,19 @@ def test_copies_do_not_raise_the_limit_of_their_host(spark):
 
 # ---- quality
 
+def test_quality_learns_from_every_label(spark):
+    docs = spark.range(25_000).select(F.col("id").alias("doc_id"), F.lit("some words").alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"))
+    rows = quality_ranking.with_features(docs, ["doc_id"])
+    assert quality_ranking.labelled_documents(rows, labels, "quality").count() == 25_000
+
+
+def test_exact_quantile_interpolates(spark):
+    values = spark.range(5_001).select((F.col("id") * 2.0).alias("v"))
+    assert quality_ranking.exact_quantile(values, 0.25) == 2500.0
+    assert quality_ranking.exact_quantile(values.where("v < 4"), 0.5) == 1.0
+
+
 def test_quality_separates_held_out_documents(spark):
     def text(i: int) -> str:
         return prose(i, 60) if i % 3 else " ".join(w + "###" for w in prose(i, 60).split())
