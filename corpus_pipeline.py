@@ -16,8 +16,9 @@ from retcast.llm.inputs import DOCUMENT_COLUMNS, broadcast_if_small, read_table,
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose quality score reaches the cut."""
+    docs = quality_ranking.with_features(docs, DOCUMENT_COLUMNS)
     model = quality_ranking.fit_quality(docs, read_table(spark, sf_dir, "labels"))
-    return docs.where(model.score(F.col("text")) >= quality_ranking.CUT_SCORE).select(DOCUMENT_COLUMNS)
+    return docs.where(model.score_features(F.col(quality_ranking.FEATURES)) >= quality_ranking.CUT_SCORE).select(DOCUMENT_COLUMNS)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
