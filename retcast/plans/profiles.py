@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retcast.operators import binning, enrich, profiling
+from retcast.operators import baskets, binning, enrich, profiling
+from retcast.operators.cleaning import distinct_lines
 from retcast.operators.profiling import value_range
 from retcast.plans.common import clean_labelled, clean_pending, labelled_lines
 from retcast.plans.features import with_categories
@@ -73,10 +74,15 @@ def size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item: return rate, sales, mean price, sizes and colours ordered."""
-    lines = labelled_lines(spark, data_dir)
-    return profiling.entity_profile(lines, ["item_id"], {
-        "rate": F.avg(F.col("return").cast("double")), "lines": F.count("*").cast("long"),
-        "price_mean": F.avg("item_price"), "sizes": F.count_distinct(F.upper("item_size")),
+    raw = tables.read_order_lines(spark, data_dir)
+    lines = distinct_lines(baskets.by_customer(raw, raw.count(), "order_item_id"))
+    # Counting distinct sizes and colours repeats each row, so lines are first summed up by both.
+    kinds = profiling.entity_profile(lines.withColumn("item_size", F.upper("item_size")), ["item_id", "item_size", "item_color"], {
+        "returned": F.sum("return"), "labels": F.count("return"), "rows": F.count("*"),
+        "spent": F.sum("item_price"), "prices": F.count("item_price")})
+    return profiling.entity_profile(kinds, ["item_id"], {
+        "rate": F.try_divide(F.sum("returned").cast("double"), F.sum("labels")), "lines": F.sum("rows").cast("long"),
+        "price_mean": F.try_divide(F.sum("spent"), F.sum("prices")), "sizes": F.count_distinct("item_size"),
         "colors": F.count_distinct("item_color"),
     })
 

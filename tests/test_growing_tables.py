@@ -22,3 +22,10 @@ def test_basket_matches_get_more_tasks_with_more_lines(spark, monkeypatch):
     d = sf_dir("sf0.001")
     tasks = tables.read_order_lines(spark, d).count() // 100
     assert tasks > 8 and f", {tasks}" in _plan(features.basket_matches(spark, d)).split("RepartitionByExpression")[1].split("\n")[0]
+
+
+def test_item_profile_gets_more_tasks_with_more_lines(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "LINES_PER_TASK", 100)
+    d = sf_dir("sf0.001")
+    tasks = tables.read_order_lines(spark, d).count() // 100
+    assert tasks > 8 and f", {tasks}" in _plan(profiles.item_profile(spark, d)).split("RepartitionByExpression")[1].split("\n")[0]
