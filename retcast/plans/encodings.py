@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retcast.operators import baskets, cleaning, encoding, selection, splits
-from retcast.plans.common import clean_labelled, clean_pending
+from retcast.plans.common import clean_labelled
 from retcast.session import work_path
+from retcast.sources import tables
 from retcast.sources.tables import save_and_reload
 
 WOE_COLUMNS = ["user_id", "item_id", "item_size", "brand_id", "basket_size"]
@@ -19,6 +20,11 @@ def _with_basket_size(lines: DataFrame) -> DataFrame:
     return baskets.basket_totals(lines)
 
 
+def _lines_with_basket_size(raw: DataFrame) -> DataFrame:
+    """Clean lines with their basket's size; every line moves between tasks once."""
+    return baskets.basket_sums(cleaning.clean_lines(baskets.by_customer(raw, raw.count()), near=["user_id"]))
+
+
 def woe_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """WOE per level of customer, item, size, brand and basket size."""
     lines = _with_basket_size(clean_labelled(spark, data_dir))
@@ -31,9 +37,12 @@ def woe_encode_pending(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The pending line's basket size is counted among pending lines.
     """
-    train = _with_basket_size(clean_labelled(spark, data_dir))
+    train = save_and_reload(_lines_with_basket_size(tables.read_order_lines(spark, data_dir)).select(*WOE_COLUMNS, "return"),
+                            work_path(spark, "woe_lines"))
     model = encoding.WoeEncoder(WOE_COLUMNS).fit(train)
-    pending = _with_basket_size(clean_pending(spark, data_dir))
+    # Written once, since each column is joined with its own levels.
+    model.table = save_and_reload(model.table, work_path(spark, "woe_levels"))
+    pending = _lines_with_basket_size(tables.read_pending_lines(spark, data_dir))
     names = {"user_id": "woe_user", "item_id": "woe_item", "item_size": "woe_size",
              "brand_id": "woe_brand", "basket_size": "woe_basket_size"}
     out = model.transform(pending, names)

@@ -29,3 +29,8 @@ def test_item_profile_gets_more_tasks_with_more_lines(spark, monkeypatch):
     d = sf_dir("sf0.001")
     tasks = tables.read_order_lines(spark, d).count() // 100
     assert tasks > 8 and f", {tasks}" in _plan(profiles.item_profile(spark, d)).split("RepartitionByExpression")[1].split("\n")[0]
+
+
+def test_pending_lines_are_encoded_without_reading_labelled_lines_again(spark):
+    files = encodings.woe_encode_pending(spark, sf_dir("sf0.001")).inputFiles()
+    assert files and not [f for f in files if "order_lines.parquet" in f]
