@@ -34,3 +34,10 @@ def test_item_profile_gets_more_tasks_with_more_lines(spark, monkeypatch):
 def test_pending_lines_are_encoded_without_reading_labelled_lines_again(spark):
     files = encodings.woe_encode_pending(spark, sf_dir("sf0.001")).inputFiles()
     assert files and not [f for f in files if "order_lines.parquet" in f]
+
+
+def test_logistic_fit_reads_written_rows(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(learning, "coefficient_table", lambda df, features: seen.append(df) or df)
+    learning.return_logit_coefficients(spark, sf_dir("sf0.001"))
+    assert not [f for f in seen[0].inputFiles() if "order_lines.parquet" in f]
