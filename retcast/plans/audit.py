@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retcast.functions import columns as C
-from retcast.operators.cleaning import DELIVERY_PLACEHOLDER, MAX_AGE, MIN_AGE, MISSING
+from retcast.operators import enrich
+from retcast.operators.cleaning import DELIVERY_PLACEHOLDER, MAX_AGE, MIN_AGE, MISSING, distinct_lines
 from retcast.session import work_path
 from retcast.sources import tables
 
@@ -24,24 +25,29 @@ def _known(df: DataFrame, value: Column, lookup: DataFrame, column: str, out: st
 
 
 def broken_rules(raw: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
-    """Distinct raw lines with ``rules``, the names of all rules that each breaks.
+    """Distinct raw lines that break a rule, with ``rules``, the names of all that each breaks.
 
     A comparison with a missing or invalid date breaks nothing.  A customer is
     in conflict if two of their lines differ in a customer attribute; only
     minima and maxima are compared, so a heavy customer costs no more memory
-    than others.
+    than others.  Repeated keys and customers in conflict are found from those
+    columns alone, and only offending lines move between tasks as a whole.
     """
-    others = [c for c in raw.columns if c != "order_item_id"]
-    lines = (raw.groupBy("order_item_id").agg(F.first(F.struct(*others)).alias("line"), F.count("*").alias("__copies"))
-             .select("order_item_id", "line.*", "__copies"))
-    extremes = raw.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
+    spark = raw.sparkSession
+    copies = raw.groupBy("order_item_id").agg(F.count("*").alias("__copies")).where("__copies > 1")
+    copies = tables.save_and_reload(copies.withColumnRenamed("order_item_id", "__key"), work_path(spark, "repeated_lines"))
+    customers = raw.where(F.col("user_id").isNotNull()).select("user_id", *CUSTOMER_COLUMNS).distinct()
+    extremes = customers.groupBy("user_id").agg(
         *[(F.min(c) != F.max(c)).alias(c) for c in CUSTOMER_COLUMNS])
     differs = F.lit(False)
     for c in CUSTOMER_COLUMNS:
         differs = differs | F.coalesce(F.col(c), F.lit(False))
     conflicts = extremes.where(differs).select("user_id", F.lit(True).alias("__conflict"))
+    conflicts = tables.save_and_reload(conflicts, work_path(spark, "customer_conflicts"))
 
-    lines = lines.join(conflicts, "user_id", "left")
+    lines = raw.join(enrich.bounded_broadcast(copies, enrich.LEVELS_MAX_ROWS),
+                     F.col("order_item_id").eqNullSafe(F.col("__key")), "left")
+    lines = lines.join(enrich.bounded_broadcast(conflicts, enrich.LEVELS_MAX_ROWS), "user_id", "left")
     lines = _known(lines, F.col("item_color"), lookups["color_map"], "item_color", "__color")
     lines = _known(lines, F.col("user_state"), lookups["state_income"], "user_state", "__state")
     lines = _known(lines, C.normalize_label("item_size"), lookups["size_lists"], "size_token", "__size")
@@ -62,8 +68,9 @@ def broken_rules(raw: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
     }
     if "return" in raw.columns:
         breaks["returned_undelivered"] = (F.col("delivery_date") == MISSING) & (F.col("return") == 1)
-    return lines.select(*raw.columns, F.array_compact(F.array(*[
+    found = lines.select(*raw.columns, F.array_compact(F.array(*[
         F.when(broken, F.lit(name)) for name, broken in breaks.items()])).alias("rules"))
+    return distinct_lines(found.where(F.size("rules") > 0))
 
 
 def order_line_audit(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -75,7 +82,7 @@ def order_line_audit(spark: SparkSession, data_dir: str, out: str | None = None)
     lookups = {n: tables.read_lookup(spark, data_dir, n) for n in ("color_map", "state_income", "size_lists")}
     sources = {"labelled": tables.read_order_lines(spark, data_dir), "pending": tables.read_pending_lines(spark, data_dir)}
     found = [broken_rules(raw, lookups).withColumn("source", F.lit(name)) for name, raw in sources.items()]
-    offending = found[0].unionByName(found[1], allowMissingColumns=True).where(F.size("rules") > 0)
+    offending = found[0].unionByName(found[1], allowMissingColumns=True)
     quarantine = tables.save_and_reload(offending, f"{out or work_path(spark, 'order_line_audit')}/quarantine")
 
     broken = (quarantine.select("source", F.explode("rules").alias("rule"))

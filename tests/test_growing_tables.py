@@ -41,3 +41,9 @@ def test_logistic_fit_reads_written_rows(spark, monkeypatch):
     monkeypatch.setattr(learning, "coefficient_table", lambda df, features: seen.append(df) or df)
     learning.return_logit_coefficients(spark, sf_dir("sf0.001"))
     assert not [f for f in seen[0].inputFiles() if "order_lines.parquet" in f]
+
+
+def test_audit_moves_only_offending_lines(spark):
+    d = sf_dir("sf0.001")
+    found = audit.broken_rules(tables.read_order_lines(spark, d), read_lookups(spark, d))
+    assert found.count() > 0 and found.where(F.size("rules") == 0).isEmpty()
