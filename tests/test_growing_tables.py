@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from conftest import sf_dir
@@ -10,7 +9,6 @@ from retcast.operators import baskets
 from retcast.plans import audit, encodings, features, learning, profiles
 from retcast.plans.features import read_lookups
 from retcast.sources import tables
-from retcast.streaming.latest_baskets import LatestBasket
 
 
 def _plan(df) -> str:
