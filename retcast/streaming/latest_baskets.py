@@ -1,92 +1,83 @@
 """Each customer's latest basket, followed while order lines arrive.
 
-The state of a customer is the date and the lines of their latest basket, kept in
-RocksDB on the executors.  A newer basket replaces it, so nothing is remembered of
-older ones.  Items ordered in several sizes are counted, since they often come back.
+What is remembered of a customer are the lines of their latest basket.  Every
+micro-batch merges its lines with those remembered so far in one Spark job and
+saves the result for the next one, so a newer basket replaces an older one.
+Items ordered in several sizes are counted, since they often come back.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import DoubleType
 
-from retcast.session import work_path
+from retcast.session import remove_folder, work_path
 from retcast.streaming.customer_profiles import line_stream
 
-STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-BASKET = "user_id long, order_date string, lines long, basket_value double, size_choices long"
-
-
-class LatestBasket(StatefulProcessor):
-    """Keeps the lines of one customer's latest order date, each once."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.date = handle.getValueState("date", "order_date string")
-        self.lines = handle.getMapState("lines", "order_item_id long", "item_id long, item_size string, item_price double")
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        known = self.date.get()[0] if self.date.exists() else ""
-        latest, arrived = known, {}
-        for chunk in rows:
-            if chunk["order_date"].max() > latest:
-                latest, arrived = chunk["order_date"].max(), {}
-            for row in chunk[chunk["order_date"] == latest].itertuples(index=False):
-                arrived[int(row.order_item_id)] = (int(row.item_id), row.item_size, float(row.item_price))
-        if not arrived:
-            return
-        if latest > known:
-            self.lines.clear()
-            self.date.update((latest,))
-        basket = {k[0]: tuple(v) for k, v in self.lines.iterator()}
-        for line in arrived.keys() - basket.keys():
-            self.lines.updateValue((line,), arrived[line])
-        basket = arrived | basket
-        sizes = defaultdict(set)
-        for item, size, _ in basket.values():
-            sizes[item].add(size)
-        # An exactly rounded sum does not depend on the order of the lines.
-        yield pd.DataFrame({"user_id": [key[0]], "order_date": [latest], "lines": [len(basket)],
-                            "basket_value": [math.fsum(price for _, _, price in basket.values())],
-                            "size_choices": [sum(len(s) > 1 for s in sizes.values())]})
-
-    def close(self) -> None:
-        pass
+
+def merge_baskets(arrived: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """The lines of each customer's latest order date, each once; ``changed`` marks those of new arrival."""
+    lines = arrived.withColumn("changed", F.lit(True))
+    if known is not None:
+        lines = known.withColumn("changed", F.lit(False)).unionByName(lines)
+    newest = F.max("order_date").over(Window.partitionBy("user_id"))
+    latest = lines.withColumn("__newest", newest).where(F.col("order_date") == F.col("__newest"))
+    # A line that is known already stays as it is when a copy arrives.
+    line = F.min(F.struct("changed", "item_id", "item_size", "item_price")).alias("line")
+    return latest.groupBy("user_id", "order_date", "order_item_id").agg(line, F.bool_or("changed").alias("changed")) \
+        .select("user_id", "order_date", "order_item_id", "line.item_id", "line.item_size", "line.item_price", "changed")
+
+
+@F.pandas_udf(DoubleType())
+def exact_sum(prices: pd.Series) -> pd.Series:
+    """An exactly rounded sum, which does not depend on the order of the lines."""
+    return prices.map(math.fsum).astype(float)
+
+
+def summarise(lines: DataFrame) -> DataFrame:
+    """One row for each basket that new lines have reached."""
+    items = lines.groupBy("user_id", "order_date", "item_id").agg(
+        F.count("*").alias("lines"), F.collect_list("item_price").alias("prices"),
+        F.size(F.collect_set(F.struct("item_size"))).alias("sizes"), F.bool_or("changed").alias("changed"))
+    baskets = items.groupBy("user_id", "order_date").agg(
+        F.sum("lines").alias("lines"), F.flatten(F.collect_list("prices")).alias("prices"),
+        F.count_if(F.col("sizes") > 1).alias("size_choices"), F.bool_or("changed").alias("changed"))
+    return baskets.where("changed").select("user_id", "order_date", "lines", exact_sum("prices").alias("basket_value"), "size_choices")
 
 
 def start_baskets(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None,
                   available_now: bool = True):
     """Start, or resume, following the unlabelled lines that land in ``source``.
 
-    Changed customers of a micro-batch go to a folder named after the batch, so
-    a batch that is repeated after a failure overwrites its own output.
+    Changed customers of a micro-batch, and the baskets known after it, go to
+    folders named after the batch, so a batch that is repeated after a failure
+    overwrites its own output.  Baskets that a later batch of this run has
+    replaced are removed.
     """
     lines = line_stream(spark, source, False, max_files_per_trigger).select(
         "user_id", "order_date", "order_item_id", "item_id", F.upper("item_size").alias("item_size"), "item_price")
-    baskets = lines.groupBy("user_id").transformWithStateInPandas(
-        LatestBasket(), outputStructType=BASKET, outputMode="Update", timeMode="None")
+    written: set[int] = set()
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/changes/batch_id={batch_id}")
+    def folder(batch_id: int) -> str:
+        return f"{out}/baskets/{batch_id}"
 
-    writer = baskets.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", f"{out}/_checkpoint")
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        known = session.read.parquet(folder(batch_id - 1)).drop("changed") if batch_id else None
+        merge_baskets(batch, known).write.mode("overwrite").parquet(folder(batch_id))
+        summarise(session.read.parquet(folder(batch_id))).write.mode("overwrite").parquet(f"{out}/changes/batch_id={batch_id}")
+        written.add(batch_id)
+        if batch_id - 2 in written:  # the one before this batch is needed if it has to be repeated
+            remove_folder(session, folder(batch_id - 2))
+            written.remove(batch_id - 2)
+
+    writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{out}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    # The stream copies the session's settings when it starts; other streams keep their own store.
-    before = spark.conf.get(STORE, None)
-    spark.conf.set(STORE, ROCKSDB)
-    try:
-        return writer.start()
-    finally:
-        if before is None:
-            spark.conf.unset(STORE)
-        else:
-            spark.conf.set(STORE, before)
+    return writer.start()
 
 
 def current_baskets(spark: SparkSession, out: str) -> DataFrame:

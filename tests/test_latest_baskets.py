@@ -25,3 +25,14 @@ def test_late_lines_copies_and_a_restart(spark, tmp_path):
     start_baskets(spark, source, out, max_files_per_trigger=1).awaitTermination()
     got = {r.user_id: (str(r.order_date), r.lines, round(r.basket_value, 9), r.size_choices) for r in current_baskets(spark, out).collect()}
     assert got == {7: ("2016-06-01", 2, 0.3, 0), 8: ("2016-05-01", 2, 3.0, 1)}
+
+
+def test_only_the_latest_basket_is_remembered(spark, tmp_path):
+    # Made-up order lines: one customer orders on five days, one file for each day.
+    source, out = str(tmp_path / "lines"), str(tmp_path / "out")
+    for day in range(1, 6):
+        _arrive(spark, source, [(10 * day + i, 7, f"2016-05-0{day}", 3, "M", 1.0) for i in range(2)])
+    start_baskets(spark, source, out, max_files_per_trigger=1).awaitTermination()
+    assert sorted(p.name for p in (tmp_path / "out" / "baskets").iterdir()) == ["3", "4"]
+    assert {str(r.order_date) for r in spark.read.parquet(f"{out}/baskets/4").collect()} == {"2016-05-05"}
+    assert [tuple(r)[2:] for r in current_baskets(spark, out).collect()] == [(2, 2.0, 0)]
