@@ -12,6 +12,7 @@ import math
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import sf_dir
 from retcast.operators import encoding
@@ -87,3 +88,18 @@ def test_query_matches_brute_force(spark, data):
         want = brute_force(rows, col)
         for key, value in want.items():
             assert math.isclose(got.at[key, f"woe_{col}"], value, rel_tol=1e-9, abs_tol=1e-9), (col, key)
+
+
+def test_fold_levels_read_the_lines_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def label(i):
+        read.add(1)
+        return i % 2
+
+    lines = spark.range(200).select(
+        (F.col("id") % 3).cast("int").alias("fold"), (F.col("id") % 7).alias("item_id"), (F.col("id") % 5).alias("brand_id"),
+        F.udf(label, "int").asNondeterministic()("id").alias("return"))
+    levels = encoding.fold_levels(lines, ["item_id", "brand_id"], "fold", "return")
+    assert levels.count() == 12
+    assert read.value == 200
