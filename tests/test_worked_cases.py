@@ -150,3 +150,18 @@ def test_platt_fit_reaches_the_likelihood_maximum(spark):
     g0 = sum(y - 1 / (1 + math.exp(-(a + b * p))) for p, y in data)
     g1 = sum((y - 1 / (1 + math.exp(-(a + b * p)))) * p for p, y in data)
     assert abs(g0) < 1e-6 and abs(g1) < 1e-6
+
+
+def test_auc_ranks_scores_within_and_between_slices(spark):
+    scores = [(g, p, y) for g in ("a", "b") for p, y in
+              [(0.2, 0), (0.20000001, 1), (0.20000002, 0), (0.5, 1), (0.5, 0), (0.9, 1), (1.0, 0), (0.0, 1 if g == "a" else 0)]]
+    df = spark.createDataFrame(scores, "g string, p double, y int")
+    for g, auc in metrics.auc(df, ["g"]).collect():
+        pos, neg = ([p for h, p, y in scores if h == g and y == label] for label in (1, 0))
+        assert auc == sum((a > b) + 0.5 * (a == b) for a in pos for b in neg) / (len(pos) * len(neg))
+
+
+def test_auc_moves_scores_no_more_than_twice(spark):
+    df = spark.range(100).select((F.col("id") / 100).alias("p"), (F.col("id") % 2).cast("int").alias("y"))
+    plan = metrics.auc(df)._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan" not in plan and plan.count("Exchange hashpartitioning") <= 4
